@@ -195,8 +195,3 @@ HAVING count(*) = (SELECT count(DISTINCT category) FROM j)
 """
 
 PURCHASES_DISTINCT_ROWS_SQL = "SELECT DISTINCT sold_at, user_id, item_id, price FROM purchases"
-
-DAILY_PURCHASE_TOTALS_SQL = """
-SELECT CAST(sold_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS n, sum(price) AS revenue
-FROM purchases GROUP BY 1
-"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,14 +17,6 @@ def minute_of_epoch(date: Column, hour: Column, minute: Column) -> Column:
     return F.unix_date(date).cast("bigint") * 1440 + hour * 60 + minute
 
 
-def classify(value: Column, bounds: Sequence[float], labels: Sequence[str]) -> Column:
-    """Label of the band holding ``value``: ``labels[i]`` below ``bounds[i]``, the last one above."""
-    expr = None
-    for bound, label in zip(bounds, labels):
-        expr = F.when(value < bound, label) if expr is None else expr.when(value < bound, label)
-    return expr.otherwise(labels[len(bounds)])
-
-
 def exact_kwh(col: Column) -> Column:
     """A reading as an exact decimal (six places), null counted as 0.
 

@@ -70,8 +70,11 @@ def station_emptying_windows(readings: DataFrame, size: int = 3, step_minutes: i
 
     The instant is counted in minutes since 1970-01-01, so a window may cross
     midnight. One row per window: its start (date, hour, minute) and the bikes.
+    Copies of a reading carry the same bikes, so the per-position maximum of
+    the window grouping already counts them once and no separate
+    deduplication shuffle is needed.
     """
-    timed = _distinct_readings(readings, "bikes").select(
+    timed = readings.where(F.col("bikes").isNotNull()).select(
         "station_id", minute_of_epoch(F.col("reading_date"), F.col("hour"), F.col("minute")).alias("t"),
         "bikes",
     )

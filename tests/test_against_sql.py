@@ -77,3 +77,32 @@ def test_query_matches_sql(spark, data_root, folder, module, name):
     assert as_bag(got) == as_bag(want)
     if name in ORDERED:
         assert got == want
+
+
+def test_user_category_frequencies_equal_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {r[0]: dict(r[1]) for r in purchases.run_user_category_frequencies(spark, data_dir).collect()}
+    rows = duckdb_rows(
+        data_dir,
+        "SELECT p.user_id, c.category FROM purchases p JOIN catalogue c ON c.item_id = p.item_id",
+    )
+    want: dict[int, dict[str, int]] = {}
+    for user, category in rows:
+        want.setdefault(user, {}).setdefault(category, 0)
+        want[user][category] += 1
+    assert got == want
+
+
+def test_approximate_buyers_within_five_percent_of_exact(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    got = dict(rows_of(purchases.run_category_distinct_buyers_approx(spark, data_dir)))
+    exact = dict(
+        duckdb_rows(
+            data_dir,
+            "SELECT c.category, count(DISTINCT p.user_id) FROM purchases p "
+            "JOIN catalogue c ON c.item_id = p.item_id GROUP BY 1",
+        )
+    )
+    assert got.keys() == exact.keys()
+    for category, n in exact.items():
+        assert abs(got[category] - n) <= 0.05 * n

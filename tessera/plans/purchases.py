@@ -64,13 +64,12 @@ def category_top_items(
     winners = top_per_group(rated, ["category"], "buyers").select(
         "category", F.col("item_id").cast("string").alias("item_id")
     )
-    unsold = (
-        catalogue.select("category")
-        .distinct()
-        .join(rated.select("category"), "category", "left_anti")
-        .select("category", F.lit("NoPurchases").alias("item_id"))
+    # Every category joins its winners; one without any gets a single flagged
+    # row. Purchases are aggregated once, feeding both kinds of row.
+    categories = catalogue.select("category").distinct()
+    return categories.join(winners, "category", "left").select(
+        "category", F.coalesce(F.col("item_id"), F.lit("NoPurchases")).alias("item_id")
     )
-    return winners.unionByName(unsold)
 
 
 def _user_item_counts(purchases: DataFrame) -> DataFrame:

@@ -161,6 +161,22 @@ def house_monthly_stats(power: DataFrame) -> DataFrame:
     )
 
 
+def house_power_gaps(power: DataFrame) -> DataFrame:
+    """Per house, its first and last reading day and the days missing in between.
+
+    Yearly totals silently shrink when meter days are missing; this shows, per
+    house, how many days between its first and last reading have no row.
+    """
+    days = power.select("house_id", "reading_date").distinct()
+    return days.groupBy("house_id").agg(
+        F.min("reading_date").alias("first_day"),
+        F.max("reading_date").alias("last_day"),
+        (
+            F.datediff(F.max("reading_date"), F.min("reading_date")) + 1 - F.count(F.lit(1))
+        ).cast("bigint").alias("missing_days"),
+    )
+
+
 def run_city_most_small_houses(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -212,6 +228,10 @@ def run_house_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return house_monthly_stats(load(spark, data_dir, "house_power"))
 
 
+def run_house_power_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return house_power_gaps(load(spark, data_dir, "house_power"))
+
+
 _DAILY_SQL = """
 SELECT DISTINCT house_id, reading_date, CAST(coalesce(kwh, 0) AS DECIMAL(28, 6)) AS kwh
 FROM house_power
@@ -288,3 +308,10 @@ SELECT house_id, CAST(date_trunc('month', reading_date) AS DATE) AS month,
        min(kwh) AS min_kwh, max(kwh) AS max_kwh, avg(kwh) AS avg_kwh
 FROM d GROUP BY 1, 2
 """
+
+HOUSE_POWER_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT house_id, reading_date FROM house_power)
+SELECT house_id, min(reading_date) AS first_day, max(reading_date) AS last_day,
+       CAST(date_diff('day', min(reading_date), max(reading_date)) + 1 - count(*) AS BIGINT) AS missing_days
+FROM d GROUP BY house_id
+"""

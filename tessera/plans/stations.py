@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.scalars import minute_of_epoch, time_slot
 from tessera.operators.aggregates import first_copy, group_share
 from tessera.operators.joins import all_neighbors_match
+from tessera.operators.ranking import top_per_group
 from tessera.operators.windows import sliding_windows, strictly_monotone
 from tessera.plans._output import emit_lines
 from tessera.sources.tables import load
@@ -90,6 +91,18 @@ def station_emptying_windows(readings: DataFrame, size: int = 3, step_minutes: i
     )
 
 
+def station_busiest_slots(readings: DataFrame, width: int = 4) -> DataFrame:
+    """Per station, the time slots with the most full readings (``free_slots = 0``); ties kept.
+
+    Each reading counts once; stations that were never full are absent.
+    """
+    full = _distinct_readings(readings, "free_slots").where(F.col("free_slots") == 0)
+    per_slot = full.groupBy("station_id", time_slot(F.col("hour"), width).alias("slot")).agg(
+        F.count(F.lit(1)).alias("n_full")
+    )
+    return top_per_group(per_slot, ["station_id"], "n_full").select("station_id", "slot", "n_full")
+
+
 def run_station_critical_share(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -115,6 +128,10 @@ def run_station_emptying_windows(spark: SparkSession, data_dir: str) -> DataFram
     return station_emptying_windows(load(spark, data_dir, "station_readings"))
 
 
+def run_station_busiest_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_busiest_slots(load(spark, data_dir, "station_readings"))
+
+
 STATION_CRITICAL_SHARE_SQL = """
 WITH r AS (
   SELECT DISTINCT station_id, reading_date, hour, minute, free_slots
@@ -169,3 +186,17 @@ JOIN r b ON b.station_id = a.station_id AND b.t = a.t + 15
 JOIN r c ON c.station_id = a.station_id AND c.t = a.t + 30
 WHERE a.bikes > b.bikes AND b.bikes > c.bikes
 """
+
+STATION_BUSIEST_SLOTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT station_id, reading_date, hour, minute
+  FROM station_readings WHERE free_slots = 0
+),
+c AS (
+  SELECT station_id, 'ts[' || (hour - hour % 4) || '-' || (hour - hour % 4 + 3) || ']' AS slot,
+         CAST(count(*) AS BIGINT) AS n_full
+  FROM r GROUP BY 1, 2
+)
+SELECT station_id, slot, n_full FROM c
+WHERE (station_id, n_full) IN (SELECT (station_id, max(n_full)) FROM c GROUP BY station_id)
+"""

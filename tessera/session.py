@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     return hadoop_path.getFileSystem(conf).exists(hadoop_path)
+
+
+def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """Total size of the files under ``paths``, read from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        total += hadoop_path.getFileSystem(conf).getContentSummary(hadoop_path).getLength()
+    return total
+
+
+def size_shuffle_partitions(
+    spark: SparkSession,
+    paths: Iterable[str],
+    target_bytes: int = 128 * 1024 * 1024,
+    expansion: float = 3.0,
+    minimum: int = 200,
+) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the inputs and return it.
+
+    Compressed columnar input grows when it is decoded into shuffle rows;
+    ``expansion`` accounts for that, so each initial shuffle partition holds
+    about ``target_bytes``. Adaptive execution then coalesces the small ones,
+    so erring high costs little while erring low makes tasks spill.
+    """
+    wanted = math.ceil(input_bytes(spark, paths) * expansion / target_bytes)
+    partitions = max(minimum, wanted)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions

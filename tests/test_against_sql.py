@@ -29,6 +29,7 @@ CASES = [
     (stations, "station_slot_critical_share"),
     (stations, "station_full_with_neighbors"),
     (stations, "station_emptying_windows"),
+    (stations, "station_busiest_slots"),
     (products, "largest_categories"),
     (products, "products_sales_decreased"),
     (products, "best_sellers_per_year"),
@@ -54,6 +55,7 @@ CASES = [
     (energy, "house_power_compare_years"),
     (energy, "house_power_yearly_change"),
     (energy, "house_monthly_stats"),
+    (energy, "house_power_gaps"),
 ]
 
 ORDERED = {

@@ -452,3 +452,27 @@ def test_approximate_buyers_within_five_percent(spark):
     got = dict(rows_of(purchases.category_distinct_buyers_approx(df, cat)))
     assert got["X"] == pytest.approx(10000, rel=0.05)
     assert got["Y"] == pytest.approx(10000, rel=0.05)
+
+
+def test_busiest_slots_keep_ties_and_count_copies_once(spark):
+    d = D(2024, 3, 1)
+    df = station_rows(
+        spark,
+        [(1, d, 1, 0, 0, 0), (1, d, 1, 0, 0, 0), (1, d, 5, 0, 0, 0), (2, d, 9, 0, 0, 4), (3, d, 2, 0, 0, 0), (3, d, 3, 0, 0, 0)],
+    )
+    assert as_bag(rows_of(stations.station_busiest_slots(df))) == [
+        (1, "ts[0-3]", 1),
+        (1, "ts[4-7]", 1),
+        (3, "ts[0-3]", 2),
+    ]
+
+
+def test_power_gaps_count_days_without_rows(spark):
+    power = spark.createDataFrame(
+        [(1, D(2022, 1, 1), 1.0), (1, D(2022, 1, 1), 1.0), (1, D(2022, 1, 5), None), (2, D(2022, 3, 1), 2.0)],
+        HOUSE_POWER,
+    )
+    assert as_bag(rows_of(energy.house_power_gaps(power))) == [
+        (1, "2022-01-01", "2022-01-05", 3),
+        (2, "2022-03-01", "2022-03-01", 0),
+    ]

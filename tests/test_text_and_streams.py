@@ -170,3 +170,18 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_root):
     assert "PushedFilters: [" in plan and "sale_date" in plan.split("PushedFilters: [", 1)[1]
     one_column = _plan(sensors.run_sensor_max(spark, data_dir))
     assert "ReadSchema: struct<pm10:double>" in one_column
+
+
+def test_shuffle_partitions_follow_input_size(spark, data_root):
+    from tessera.session import input_bytes, size_shuffle_partitions
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        paths = [table_path(data_dir, "purchases")]
+        size = input_bytes(spark, paths)
+        assert size == os.path.getsize(paths[0])
+        assert size_shuffle_partitions(spark, paths, target_bytes=1024 * 1024, minimum=1) >= 3
+        assert size_shuffle_partitions(spark, paths) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from tessera.plans.stations import READING_KEY
-from tessera.session import fresh_folder
+from tessera.session import fresh_folder, path_exists
 from tessera.sources.schemas import TABLES
 
 ROCKSDB_PROVIDER = (
@@ -76,17 +78,32 @@ def start_upsert_stream(
 
 
 def read_latest(
-    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    keys: Sequence[str],
+    values: Sequence[str],
 ) -> DataFrame:
-    """Current value of every key: its row from the newest batch that changed it."""
-    rows = spark.read.parquet(table)
+    """Current value of every key: its row from the newest batch that changed it.
+
+    ``schema`` is the schema of the streamed aggregate; giving it keeps an
+    empty table (no batch yet, or only empty batches) readable.
+    """
+    with_batch = StructType([*schema.fields, StructField("_batch", LongType())])
+    if path_exists(spark, table):
+        rows = spark.read.schema(with_batch).parquet(table)
+    else:
+        rows = spark.createDataFrame([], with_batch)
     latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _run_to_end(
-    spark: SparkSession, aggregated: DataFrame, state_dir: str
-) -> str:
+def run_available(aggregated: DataFrame, state_dir: str) -> str:
+    """Process every file available now into the table under ``state_dir``; return its path.
+
+    Running again with the same ``state_dir`` continues from the checkpoint,
+    consuming only files that arrived since.
+    """
     table, checkpoint = f"{state_dir}/table", f"{state_dir}/checkpoint"
     start_upsert_stream(aggregated, table, checkpoint, available_now=True).awaitTermination()
     return table
@@ -121,8 +138,9 @@ def run_sensor_critical_ranking_stream(
     """Consume sensor_readings as a stream and return the current critical counts."""
     state_dir = state_dir or fresh_folder(spark, "sensor-critical-stream")
     source = read_stream(spark, stream_source(data_dir, "sensor_readings"), "sensor_readings")
-    table = _run_to_end(spark, critical_counts_stream(source), state_dir)
-    return read_latest(spark, table, ["sensor_id"], ["n"])
+    counts = critical_counts_stream(source)
+    table = run_available(counts, state_dir)
+    return read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])
 
 
 def run_station_critical_share_stream(
@@ -131,8 +149,9 @@ def run_station_critical_share_stream(
     """Consume station_readings as a stream and return stations above the critical share."""
     state_dir = state_dir or fresh_folder(spark, "station-share-stream")
     source = read_stream(spark, stream_source(data_dir, "station_readings"), "station_readings")
-    table = _run_to_end(spark, station_share_counts_stream(source), state_dir)
-    counts = read_latest(spark, table, ["station_id"], ["critical", "total"])
+    aggregated = station_share_counts_stream(source)
+    table = run_available(aggregated, state_dir)
+    counts = read_latest(spark, table, aggregated.schema, ["station_id"], ["critical", "total"])
     return counts.select(
         "station_id", (F.col("critical") / F.col("total")).alias("share")
     ).where(F.col("share") > share)
@@ -144,8 +163,9 @@ def run_daily_purchase_totals_stream(
     """Consume purchases as a stream and return the current totals per day."""
     state_dir = state_dir or fresh_folder(spark, "daily-purchases-stream")
     source = read_stream(spark, stream_source(data_dir, "purchases"), "purchases")
-    table = _run_to_end(spark, daily_totals_stream(source), state_dir)
-    return read_latest(spark, table, ["day"], ["n", "revenue"])
+    totals = daily_totals_stream(source)
+    table = run_available(totals, state_dir)
+    return read_latest(spark, table, totals.schema, ["day"], ["n", "revenue"])
 
 
 SENSOR_CRITICAL_COUNTS_SQL = """

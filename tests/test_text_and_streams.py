@@ -138,8 +138,9 @@ def test_stream_resumes_without_counting_twice(spark, data_root, tmp_path):
 
     def run_once():
         stream = running.read_stream(spark, pattern, "sensor_readings")
-        table = running._run_to_end(spark, running.critical_counts_stream(stream), state)
-        return running.read_latest(spark, table, ["sensor_id"], ["n"])
+        counts = running.critical_counts_stream(stream)
+        table = running.run_available(counts, state)
+        return running.read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])
 
     run_once()
     run_once()
@@ -185,3 +186,16 @@ def test_shuffle_partitions_follow_input_size(spark, data_root):
         assert size_shuffle_partitions(spark, paths) == 200
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_stream_without_matching_rows_gives_empty_result(spark, tmp_path):
+    src = str(tmp_path / "quiet")
+    spark.createDataFrame(
+        [("A", dt.date(2020, 1, 1), 10.0), ("B", dt.date(2020, 1, 2), None)], SENSOR_READINGS
+    ).write.parquet(os.path.join(src, "a"))
+    stream = running.read_stream(spark, os.path.join(src, "*"), "sensor_readings")
+    counts = running.critical_counts_stream(stream)
+    table = running.run_available(counts, fresh_folder(spark, "quiet-stream"))
+    assert rows_of(running.read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])) == []
+    missing = fresh_folder(spark, "never-written")
+    assert rows_of(running.read_latest(spark, missing, counts.schema, ["sensor_id"], ["n"])) == []

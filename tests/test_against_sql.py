@@ -108,3 +108,27 @@ def test_approximate_buyers_within_five_percent_of_exact(spark, data_root):
     assert got.keys() == exact.keys()
     for category, n in exact.items():
         assert abs(got[category] - n) <= 0.05 * n
+
+
+INVARIANCE = [
+    (sensors.sensor_critical_dates_all, ["sensor_readings"]),
+    (stations.station_emptying_windows, ["station_readings"]),
+    (stations.station_full_with_neighbors, ["station_readings", "station_neighbors"]),
+    (products.best_sellers_per_year, ["product_units"]),
+    (recruitment.country_top_titles, ["job_postings", "job_offers", "job_contracts"]),
+    (purchases.category_top_items, ["purchases", "catalogue"]),
+    (energy.cities_few_decreases, ["houses", "house_power"]),
+]
+
+
+@pytest.mark.parametrize("query,tables", INVARIANCE, ids=[q.__name__ for q, _ in INVARIANCE])
+def test_results_do_not_depend_on_partitioning(spark, data_root, query, tables):
+    from tessera.sources.tables import load
+
+    data_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd tables")
+    inputs = [load(spark, data_dir, t) for t in tables]
+    one = rows_of(query(*[df.coalesce(1) for df in inputs]))
+    many = rows_of(query(*[df.repartition(13) for df in inputs]))
+    assert as_bag(one) == as_bag(many)

@@ -26,13 +26,20 @@ def cogroup_lists(
 ) -> DataFrame:
     """One row per key of either side with the sorted list of each side's values.
 
+    Every row contributes its value, null included (sorted last); a value is
+    wrapped in a struct while collecting because ``collect_list`` skips nulls.
     Each side is grouped before the join, so the full outer join matches one
     row per key and cannot fan out.
     """
     lt = left.schema[left_value].dataType
     rt = right.schema[right_value].dataType
-    lg = left.groupBy(key).agg(F.sort_array(F.collect_list(left_value)).alias(left_name))
-    rg = right.groupBy(key).agg(F.sort_array(F.collect_list(right_value)).alias(right_name))
+
+    def values(df: DataFrame, col: str, name: str) -> DataFrame:
+        wrapped = F.collect_list(F.struct(F.col(col).alias("v")))
+        return df.groupBy(key).agg(F.array_sort(F.transform(wrapped, lambda s: s["v"])).alias(name))
+
+    lg = values(left, left_value, left_name)
+    rg = values(right, right_value, right_name)
     return lg.join(rg, key, "full").select(
         key,
         F.coalesce(F.col(left_name), F.array().cast(ArrayType(lt))).alias(left_name),
@@ -48,9 +55,10 @@ def covers_all(
     ``required`` holds (group, item); ``facts`` holds (group, subject, item).
     Facts are first restricted to required items with a semi join, so that
     comparing the number of distinct items per pair with the number required
-    per group is exact set containment.
+    per group is exact set containment. A null item is no item and is never
+    required.
     """
-    need = required.select(group, item).distinct()
+    need = required.where(F.col(group).isNotNull() & F.col(item).isNotNull()).select(group, item).distinct()
     n_need = need.groupBy(group).agg(F.count(F.lit(1)).alias("_need"))
     have = (
         facts.select(group, subject, item)

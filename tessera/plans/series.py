@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.aggregates import avg_group_size, band_counts
+from tessera.operators.aggregates import band_counts
 from tessera.operators.joins import covers_all
 
 
@@ -24,10 +24,16 @@ def series_season_lengths(episodes: DataFrame, long_above: int = 10) -> DataFram
 
 
 def series_avg_episodes(episodes: DataFrame, tv_series: DataFrame, genre: str = "Comedy") -> DataFrame:
-    """Mean episodes per season for each series of ``genre``."""
+    """Episodes per season for each series of ``genre``: its episode rows over its distinct seasons.
+
+    Episodes without a season still count as episodes; a null season is not a
+    season.
+    """
     chosen = tv_series.where(F.col("genre") == genre).select("series_id")
-    return avg_group_size(
-        episodes.join(chosen, "series_id", "left_semi"), ["series_id"], ["season"], "avg_episodes"
+    return (
+        episodes.join(chosen, "series_id", "left_semi")
+        .groupBy("series_id")
+        .agg((F.count(F.lit(1)) / F.count_distinct("season")).alias("avg_episodes"))
     )
 
 

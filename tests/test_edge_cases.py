@@ -367,9 +367,9 @@ def test_log_matching_is_literal_and_case_blind(spark):
 
 def test_questions_and_answers_keep_both_sides(spark):
     q = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c")], "question_id bigint, text string")
-    a = spark.createDataFrame([(1, "z"), (3, "y"), (3, "y")], "question_id bigint, text string")
+    a = spark.createDataFrame([(1, "z"), (3, "y"), (3, None), (3, "y")], "question_id bigint, text string")
     got = as_bag(rows_of(forum.questions_with_answers(q, a)))
-    assert got == [(1, ("a", "b"), ("z",)), (2, ("c",), ()), (3, (), ("y", "y"))]
+    assert got == [(1, ("a", "b"), ("z",)), (2, ("c",), ()), (3, (), ("y", "y", None))]
 
 
 def test_misleading_profiles_threshold_is_strict(spark):
@@ -418,7 +418,9 @@ def test_meeting_sizes_count_meetings_without_invitations_as_small(spark):
 
 
 def test_every_season_is_set_containment(spark):
-    episodes = spark.createDataFrame([("S", 1, 1), ("S", 2, 2), ("S", 2, 3)], "series_id string, season int, episode bigint")
+    episodes = spark.createDataFrame(
+        [("S", 1, 1), ("S", 2, 2), ("S", 2, 3), ("S", None, 4)], "series_id string, season int, episode bigint"
+    )
     watched = spark.createDataFrame(
         [(1, "S", 1), (1, "S", 2), (1, "S", 2), (2, "S", 1), (2, "S", 9)], "customer_id bigint, series_id string, season int"
     )
@@ -476,3 +478,14 @@ def test_power_gaps_count_days_without_rows(spark):
         (1, "2022-01-01", "2022-01-05", 3),
         (2, "2022-03-01", "2022-03-01", 0),
     ]
+
+
+def test_series_average_counts_rows_over_distinct_seasons(spark):
+    from tessera.plans import series
+
+    episodes = spark.createDataFrame(
+        [("S", 1, 1), ("S", 2, 2), ("S", 2, 3), ("S", None, 4), ("T", 1, 5)], "series_id string, season int, episode bigint"
+    )
+    tv = spark.createDataFrame([("S", "Comedy"), ("T", "Drama")], "series_id string, genre string")
+    assert rows_of(series.series_avg_episodes(episodes, tv)) == [("S", 2.0)]
+    assert as_bag(rows_of(series.series_season_lengths(episodes, long_above=1))) == [("S", 1, 2), ("T", 0, 1)]

@@ -2,7 +2,8 @@
 
 ``watched``: (user_id, movie_id), one row per view. ``movies``: (movie_id,
 genre). ``preferences``: (user_id, genre) liked pairs, possibly repeated.
-Views are first reduced to one row per (user, genre) with its count, so the
+Views are first counted per (user, movie), so a film watched again and again
+enters the movie join once per viewer, and then per (user, genre), so the
 join with preferences handles one row per pair instead of one per view.
 """
 
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 def genre_views(watched: DataFrame, movies: DataFrame, preferences: DataFrame) -> DataFrame:
     """(user_id, genre, views, liked) for every genre a user viewed; unknown movies ignored."""
+    per_movie = watched.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
     views = (
-        watched.select("user_id", "movie_id")
-        .join(movies.select("movie_id", "genre"), "movie_id")
+        per_movie.join(movies.select("movie_id", "genre"), "movie_id")
         .groupBy("user_id", "genre")
-        .agg(F.count(F.lit(1)).alias("views"))
+        .agg(F.sum("_n").alias("views"))
     )
     liked = preferences.select("user_id", "genre").distinct().withColumn("_liked", F.lit(True))
     return views.join(liked, ["user_id", "genre"], "left").select(

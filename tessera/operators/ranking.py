@@ -44,10 +44,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def top_on_metrics(df: DataFrame, metrics: Sequence[str], mode: str = "all") -> DataFrame:
     """Rows at the maximum of all (``mode='all'``) or any (``'any'``) of ``metrics``.
 
-    Each maximum is a scalar subquery; a metric whose maximum is undefined
-    (no rows) counts as 0.
+    All maxima come from one scalar subquery returning a struct, so ``df`` is
+    aggregated once for them however many metrics there are; a metric whose
+    maximum is undefined (no rows) counts as 0.
     """
-    peaks = df.agg(*[F.max(m).alias(m) for m in metrics])
-    tests = [F.col(m) == F.coalesce(peaks.select(m).scalar(), F.lit(0)) for m in metrics]
+    peaks = df.agg(F.struct(*[F.max(m).alias(m) for m in metrics]).alias("_peaks")).scalar()
+    tests = [F.col(m) == F.coalesce(peaks.getField(m), F.lit(0)) for m in metrics]
     combine = (lambda a, b: a & b) if mode == "all" else (lambda a, b: a | b)
     return df.where(reduce(combine, tests))

@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -55,24 +55,19 @@ def neo_rarely_observed(
     """Relevant objects seen by fewer than ``fewer_than`` observatories, one row per observatory.
 
     An object never seen in the period gets one row with observatory ``'None'``.
+    Relevant objects are left-joined once to their distinct observatories, and
+    each object's count of observatories is a window over its own rows (at most
+    one per observatory), so observations are read and shuffled a single time.
+    An unseen object keeps one row with a null observatory and a count of 0.
     """
-    relevant = relevant_objects(neo)
-    seen = (
-        _observations_from(observations, from_year_)
-        .select("neo_id", "observatory_id")
-        .distinct()
-        .join(relevant, "neo_id", "left_semi")
-    )
-    rare = (
-        seen.groupBy("neo_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    seen = _observations_from(observations, from_year_).select("neo_id", "observatory_id").distinct()
+    pairs = relevant_objects(neo).join(seen, "neo_id", "left")
+    n = F.count("observatory_id").over(Window.partitionBy("neo_id"))
+    return (
+        pairs.withColumn("_n", n)
         .where(F.col("_n") < fewer_than)
-        .select("neo_id")
-    )
-    observed = seen.join(rare, "neo_id", "left_semi").select(
-        "neo_id", F.col("observatory_id").cast("string").alias("observatory_id")
-    )
-    unseen = relevant.join(seen.select("neo_id"), "neo_id", "left_anti").select(
-        "neo_id", F.lit("None").alias("observatory_id")
+        .select(
+            "neo_id",
+            F.coalesce(F.col("observatory_id").cast("string"), F.lit("None")).alias("observatory_id"),
+        )
     )
-    return observed.unionByName(unseen)

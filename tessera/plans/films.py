@@ -9,13 +9,21 @@ join with preferences handles one row per pair instead of one per view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def genre_views(watched: DataFrame, movies: DataFrame, preferences: DataFrame) -> DataFrame:
-    """(user_id, genre, views, liked) for every genre a user viewed; unknown movies ignored."""
-    per_movie = watched.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    """(user_id, genre, views, liked) for every genre a user viewed.
+
+    Views of unknown movies are ignored, and so are views without a user,
+    which belong to no profile.
+    """
+    per_movie = (
+        watched.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "movie_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     views = (
         per_movie.join(movies.select("movie_id", "genre"), "movie_id")
         .groupBy("user_id", "genre")
@@ -51,9 +59,18 @@ def misleading_genres(
 ) -> DataFrame:
     """For misleading users, the unliked genres they viewed at least ``min_views`` times."""
     per_genre = genre_views(watched, movies, preferences)
-    users = _misleading(per_genre, threshold)
+    # Per-user totals as windows over the user's genre rows (one per genre
+    # viewed), so the views are computed once for both the test and the output.
+    user = Window.partitionBy("user_id")
+    total = F.sum("views").over(user)
+    outside = F.sum(F.when(~F.col("liked"), F.col("views")).otherwise(F.lit(0))).over(user)
     return (
-        per_genre.where(~F.col("liked") & (F.col("views") >= min_views))
-        .join(users, "user_id", "left_semi")
+        per_genre.withColumn("_total", total)
+        .withColumn("_outside", outside)
+        .where(
+            (F.col("_outside") > F.col("_total") * threshold)
+            & ~F.col("liked")
+            & (F.col("views") >= min_views)
+        )
         .select("user_id", "genre")
     )

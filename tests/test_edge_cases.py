@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import as_bag, rows_of
 from tessera.operators.joins import covers_all, left_anti_rows

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import as_bag, rows_of
 from tessera.plans import products, reports, sensors
@@ -14,7 +13,6 @@ from tessera.session import fresh_folder
 from tessera.sources.schemas import JOB_OFFERS, SENSOR_READINGS
 from tessera.sources.tables import load, table_path
 from tessera.sources.text import (
-    lines_of,
     read_delimited,
     read_key_value,
     read_lines,

@@ -2,9 +2,9 @@
 
 ``watched``: (user_id, movie_id), one row per view. ``movies``: (movie_id,
 genre). ``preferences``: (user_id, genre) liked pairs, possibly repeated.
-Views are first counted per (user, movie), so a film watched again and again
-enters the movie join once per viewer, and then per (user, genre), so the
-join with preferences handles one row per pair instead of one per view.
+Views are reduced to one row per (user, genre) with its count right after the
+movie lookup, so the join with preferences handles one row per pair instead
+of one per view.
 """
 
 from __future__ import annotations
@@ -19,15 +19,12 @@ def genre_views(watched: DataFrame, movies: DataFrame, preferences: DataFrame) -
     Views of unknown movies are ignored, and so are views without a user,
     which belong to no profile.
     """
-    per_movie = (
-        watched.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
     views = (
-        per_movie.join(movies.select("movie_id", "genre"), "movie_id")
+        watched.where(F.col("user_id").isNotNull())
+        .select("user_id", "movie_id")
+        .join(movies.select("movie_id", "genre"), "movie_id")
         .groupBy("user_id", "genre")
-        .agg(F.sum("_n").alias("views"))
+        .agg(F.count(F.lit(1)).alias("views"))
     )
     liked = preferences.select("user_id", "genre").distinct().withColumn("_liked", F.lit(True))
     return views.join(liked, ["user_id", "genre"], "left").select(

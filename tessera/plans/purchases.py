@@ -72,19 +72,23 @@ def category_top_items(
     )
 
 
-def _user_item_counts(purchases: DataFrame) -> DataFrame:
-    """Purchases per (user, item): the join input shrinks to one row per buyer of an item."""
-    return purchases.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("_n"))
-
-
-def _with_category(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
-    return rows.join(catalogue.select("item_id", "category"), "item_id")
+def _with_category(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Purchases of catalogued items with their category.
+
+    The catalogue side is broadcast when it is small enough, which makes the
+    join a map-side lookup; otherwise both sides are shuffled on item_id and
+    adaptive execution splits the partitions of items bought everywhere.
+    Reducing purchases per (user, item) first would add a full shuffle without
+    removing the one the join needs.
+    """
+    return purchases.select("user_id", "item_id").join(
+        catalogue.select("item_id", "category"), "item_id"
+    )
 
 
 def users_buying_every_category(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Users who bought in every category that has at least one purchase."""
-    bought = purchases.select("user_id", "item_id").distinct()
-    pairs = _with_category(bought, catalogue).select("user_id", "category").distinct()
+    pairs = _with_category(purchases, catalogue).select("user_id", "category").distinct()
     n_categories = pairs.agg(F.count_distinct("category")).scalar()
     return (
         pairs.groupBy("user_id")
@@ -99,14 +103,11 @@ def category_distinct_buyers_approx(
 ) -> DataFrame:
     """Estimated distinct buyers per category (HyperLogLog++, relative std. deviation ``rsd``).
 
-    Purchases are first reduced to distinct (item, user) pairs, which keeps an
-    item bought by everyone from fanning out in the join; after the join each
-    task merges fixed-size sketch registers per category instead of shuffling
-    (category, user) pairs.
+    Unlike an exact distinct count, the sketch needs no shuffle of (category,
+    user) pairs: each task merges fixed-size registers per category.
     """
-    buyers = purchases.select("item_id", "user_id").distinct()
     return (
-        _with_category(buyers, catalogue)
+        _with_category(purchases, catalogue)
         .groupBy("category")
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers"))
     )
@@ -115,9 +116,9 @@ def category_distinct_buyers_approx(
 def user_category_frequencies(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per user, a map from category to the user's number of purchases in it."""
     per_pair = (
-        _with_category(_user_item_counts(purchases), catalogue)
+        _with_category(purchases, catalogue)
         .groupBy("user_id", "category")
-        .agg(F.sum("_n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return per_pair.groupBy("user_id").agg(
         F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("counts")

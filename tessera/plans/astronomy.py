@@ -59,8 +59,15 @@ def neo_rarely_observed(
     each object's count of observatories is a window over its own rows (at most
     one per observatory), so observations are read and shuffled a single time.
     An unseen object keeps one row with a null observatory and a count of 0.
+    Observations without an observatory are sightings by no observatory and
+    are left out.
     """
-    seen = _observations_from(observations, from_year_).select("neo_id", "observatory_id").distinct()
+    seen = (
+        _observations_from(observations, from_year_)
+        .where(F.col("observatory_id").isNotNull())
+        .select("neo_id", "observatory_id")
+        .distinct()
+    )
     pairs = relevant_objects(neo).join(seen, "neo_id", "left")
     n = F.count("observatory_id").over(Window.partitionBy("neo_id"))
     return (

@@ -85,6 +85,18 @@ def sensor_top_critical(readings: DataFrame, limit: float = 50, k: int = 1) -> D
     return sensor_critical_ranking(readings, limit).limit(k)
 
 
+def sensor_monthly_exceedances(readings: DataFrame, limit: float = 50) -> DataFrame:
+    """Per sensor and month, the number of distinct days with a reading above ``limit``.
+
+    Air-quality rules cap exceedance days per year, so a day with several
+    critical readings counts once. Months without such a day are absent.
+    """
+    days = readings.where(F.col("pm10") > limit).select("sensor_id", "reading_date").distinct()
+    return days.groupBy("sensor_id", F.trunc("reading_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days")
+    )
+
+
 # Entry points over a folder of Parquet tables; ``out`` optionally receives the
 # result as text lines.
 
@@ -141,6 +153,10 @@ def run_sensor_top_critical(spark: SparkSession, data_dir: str, k: int = 1) -> D
     return sensor_top_critical(load(spark, data_dir, "sensor_readings"), k=k)
 
 
+def run_sensor_monthly_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensor_monthly_exceedances(load(spark, data_dir, "sensor_readings"))
+
+
 def run_sensor_max_by_sensor_kv(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Maximum per sensor written as ``sensor_id<TAB>max_pm10`` lines."""
     result = sensor_max_by_sensor(load(spark, data_dir, "sensor_readings"))
@@ -200,3 +216,9 @@ SENSOR_TOP_CRITICAL_SQL = """
 SELECT sensor_id, CAST(count(*) AS BIGINT) AS n FROM sensor_readings
 WHERE pm10 > 50 GROUP BY sensor_id ORDER BY n DESC, sensor_id LIMIT 1
 """
+
+SENSOR_MONTHLY_EXCEEDANCES_SQL = """
+SELECT sensor_id, CAST(date_trunc('month', reading_date) AS DATE) AS month,
+       CAST(count(DISTINCT reading_date) AS BIGINT) AS n_days
+FROM sensor_readings WHERE pm10 > 50 GROUP BY 1, 2
+"""

@@ -25,6 +25,7 @@ CASES = [
     (sensors, "sensor_critical_dates_all"),
     (sensors, "sensor_critical_ranking"),
     (sensors, "sensor_top_critical"),
+    (sensors, "sensor_monthly_exceedances"),
     (stations, "station_critical_share"),
     (stations, "station_slot_critical_share"),
     (stations, "station_full_with_neighbors"),

@@ -488,3 +488,21 @@ def test_series_average_counts_rows_over_distinct_seasons(spark):
     tv = spark.createDataFrame([("S", "Comedy"), ("T", "Drama")], "series_id string, genre string")
     assert rows_of(series.series_avg_episodes(episodes, tv)) == [("S", 2.0)]
     assert as_bag(rows_of(series.series_season_lengths(episodes, long_above=1))) == [("S", 1, 2), ("T", 0, 1)]
+
+
+def test_monthly_exceedances_count_days_once(spark):
+    df = readings(
+        spark,
+        [
+            ("A", D(2020, 1, 1), 51.0),
+            ("A", D(2020, 1, 1), 80.0),
+            ("A", D(2020, 1, 2), 50.0),
+            ("A", D(2020, 1, 31), 60.0),
+            ("A", D(2020, 2, 1), 60.0),
+            ("B", D(2020, 1, 1), None),
+        ],
+    )
+    assert as_bag(rows_of(sensors.sensor_monthly_exceedances(df))) == [
+        ("A", "2020-01-01", 2),
+        ("A", "2020-02-01", 1),
+    ]

@@ -1,0 +1 @@
+"""DataFrame building blocks shared by the jobs: filters, aggregates, joins, ranking, windows."""

@@ -54,9 +54,14 @@ def sales_report_job(
     out2: str,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Products with decreased sales (2019 to 2021) into ``out1``; yearly best sellers into ``out2``."""
+    """Products with decreased sales (2019 to 2021) into ``out1``; yearly best sellers into ``out2``.
+
+    Both results come from the daily units alone; the products table is part
+    of the job's inputs and must exist, but none of its rows is needed.
+    """
+    if not path_exists(spark, products_path):
+        raise FileNotFoundError(f"input not found: {products_path}")
     units = read_input(spark, units_path, "product_units", fmt)
-    read_input(spark, products_path, "products", fmt)
     return _write_two(
         spark,
         products.products_sales_decreased(units),

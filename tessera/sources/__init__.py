@@ -1,0 +1 @@
+"""Fixed table schemas, Parquet and text readers, and text writers."""

@@ -1,0 +1 @@
+"""Running aggregates over tables that arrive as streams of files."""

@@ -197,3 +197,33 @@ def test_stream_without_matching_rows_gives_empty_result(spark, tmp_path):
     assert rows_of(running.read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])) == []
     missing = fresh_folder(spark, "never-written")
     assert rows_of(running.read_latest(spark, missing, counts.schema, ["sensor_id"], ["n"])) == []
+
+
+def test_command_line_writes_result_lines(data_root, tmp_path):
+    import subprocess
+    import sys
+
+    out = str(tmp_path / "ranking")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [
+            sys.executable,
+            "-m",
+            "tessera.cli",
+            "sensors.run_sensor_critical_ranking",
+            os.path.join(data_root, "sf0.001"),
+            out,
+        ],
+        cwd=repo,
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    lines = []
+    for name in sorted(os.listdir(out)):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name)) as fh:
+                lines.extend(fh.read().splitlines())
+    counts = [int(line.split(",")[1]) for line in lines]
+    assert counts and counts == sorted(counts, reverse=True)

@@ -66,6 +66,37 @@ def station_full_with_neighbors(readings: DataFrame, neighbors: DataFrame) -> Da
     )
 
 
+def station_neighbor_pressure(readings: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """For every instant a station is full, how many of its listed neighbours are full too.
+
+    One row per full (station, instant) of a station with a non-empty
+    neighbour list: n_neighbors distinct listed neighbours, n_full_neighbors
+    of them full at that instant, and their share. A low share means nearby
+    stations can still take bikes; a share of 1 means no relief nearby.
+    Full instants are joined to the edge list on the neighbour, so the work
+    grows with full instants times neighbours, never with station pairs.
+    """
+    full = readings.where(F.col("free_slots") == 0).select("station_id", *INSTANT).distinct()
+    edges = neighbors.select("station_id", F.explode("neighbors").alias("neighbor_id")).distinct()
+    degree = edges.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_neighbors"))
+    met = (
+        full.withColumnRenamed("station_id", "neighbor_id")
+        .join(edges, "neighbor_id")
+        .groupBy("station_id", *INSTANT)
+        .agg(F.count(F.lit(1)).alias("n_full_neighbors"))
+    )
+    return (
+        full.join(degree, "station_id")
+        .join(met, READING_KEY, "left")
+        .select(
+            *READING_KEY,
+            "n_neighbors",
+            F.coalesce(F.col("n_full_neighbors"), F.lit(0).cast("bigint")).alias("n_full_neighbors"),
+        )
+        .withColumn("share", F.col("n_full_neighbors") / F.col("n_neighbors"))
+    )
+
+
 def station_emptying_windows(readings: DataFrame, size: int = 3, step_minutes: int = 15) -> DataFrame:
     """Windows of ``size`` readings ``step_minutes`` apart in which bikes strictly fall.
 
@@ -128,6 +159,12 @@ def run_station_emptying_windows(spark: SparkSession, data_dir: str) -> DataFram
     return station_emptying_windows(load(spark, data_dir, "station_readings"))
 
 
+def run_station_neighbor_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_neighbor_pressure(
+        load(spark, data_dir, "station_readings"), load(spark, data_dir, "station_neighbors")
+    )
+
+
 def run_station_busiest_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_busiest_slots(load(spark, data_dir, "station_readings"))
 
@@ -200,3 +237,21 @@ c AS (
 SELECT station_id, slot, n_full FROM c
 WHERE (station_id, n_full) IN (SELECT (station_id, max(n_full)) FROM c GROUP BY station_id)
 """
+
+STATION_NEIGHBOR_PRESSURE_SQL = """
+WITH full_at AS (
+  SELECT DISTINCT station_id, reading_date, hour, minute FROM station_readings WHERE free_slots = 0
+),
+edges AS (SELECT DISTINCT station_id, unnest(neighbors) AS neighbor_id FROM station_neighbors),
+deg AS (SELECT station_id, count(*) AS n FROM edges GROUP BY station_id)
+SELECT f.station_id, f.reading_date, f.hour, f.minute, CAST(d.n AS BIGINT) AS n_neighbors,
+       CAST((SELECT count(*) FROM edges e JOIN full_at g
+             ON g.station_id = e.neighbor_id AND g.reading_date = f.reading_date
+            AND g.hour = f.hour AND g.minute = f.minute
+             WHERE e.station_id = f.station_id) AS BIGINT) AS n_full_neighbors,
+       CAST((SELECT count(*) FROM edges e JOIN full_at g
+             ON g.station_id = e.neighbor_id AND g.reading_date = f.reading_date
+            AND g.hour = f.hour AND g.minute = f.minute
+             WHERE e.station_id = f.station_id) AS DOUBLE) / d.n AS share
+FROM full_at f JOIN deg d ON d.station_id = f.station_id
+"""

@@ -31,6 +31,7 @@ CASES = [
     (stations, "station_full_with_neighbors"),
     (stations, "station_emptying_windows"),
     (stations, "station_busiest_slots"),
+    (stations, "station_neighbor_pressure"),
     (products, "largest_categories"),
     (products, "products_sales_decreased"),
     (products, "best_sellers_per_year"),

@@ -506,3 +506,17 @@ def test_monthly_exceedances_count_days_once(spark):
         ("A", "2020-01-01", 2),
         ("A", "2020-02-01", 1),
     ]
+
+
+def test_neighbor_pressure_counts_full_neighbours_per_instant(spark):
+    d = D(2024, 3, 1)
+    df = station_rows(
+        spark,
+        [(1, d, 1, 0, 0, 0), (1, d, 1, 0, 0, 0), (2, d, 1, 0, 0, 0), (3, d, 1, 0, 0, 2), (1, d, 2, 0, 0, 0), (4, d, 1, 0, 0, 0)],
+    )
+    nb = spark.createDataFrame([(1, [2, 3, 3]), (2, [1]), (4, [])], STATION_NEIGHBORS)
+    assert as_bag(rows_of(stations.station_neighbor_pressure(df, nb))) == [
+        (1, "2024-03-01", 1, 0, 2, 1, 0.5),
+        (1, "2024-03-01", 2, 0, 2, 0, 0.0),
+        (2, "2024-03-01", 1, 0, 1, 1, 1.0),
+    ]

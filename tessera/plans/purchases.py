@@ -25,7 +25,11 @@ def users_many_distinct_items(
     end: str = "2023-12-21",
     min_items: int = 50,
 ) -> DataFrame:
-    """Users with at least ``min_items`` distinct items bought in [start, end] (whole days)."""
+    """Users with at least ``min_items`` distinct items bought in [start, end] (whole days).
+
+    The default window ends on 21 December 2023, the cut-off this report has
+    always used, not on the last day of the year.
+    """
     in_range = purchases.where(date_between("sold_at", start, end, timestamp=True))
     return (
         in_range.select("user_id", "item_id")

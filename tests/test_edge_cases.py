@@ -357,6 +357,7 @@ def test_monthly_stats_skip_nulls(spark):
 
 
 def test_log_matching_is_literal_and_case_blind(spark):
+    # Addresses and hosts are made up for the test.
     lines = spark.createDataFrame(
         [("1.2.3.4 - x GET WWW.Google.com",), ("5.6.7.8 - y wwwXgoogleXcom",), ("1.2.3.4 - z www.google.com",)], "line string"
     )

@@ -56,12 +56,13 @@ def covers_all(
     Facts are first restricted to required items with a semi join, so that
     comparing the number of distinct items per pair with the number required
     per group is exact set containment. A null item is no item and is never
-    required.
+    required; a fact without a subject names nobody and is left out.
     """
     need = required.where(F.col(group).isNotNull() & F.col(item).isNotNull()).select(group, item).distinct()
     n_need = need.groupBy(group).agg(F.count(F.lit(1)).alias("_need"))
     have = (
-        facts.select(group, subject, item)
+        facts.where(F.col(subject).isNotNull())
+        .select(group, subject, item)
         .distinct()
         .join(need, [group, item], "left_semi")
         .groupBy(group, subject)

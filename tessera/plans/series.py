@@ -14,8 +14,12 @@ from tessera.operators.joins import covers_all
 
 
 def series_season_lengths(episodes: DataFrame, long_above: int = 10) -> DataFrame:
-    """Per series, seasons with more than ``long_above`` episodes and the other seasons."""
-    per_season = episodes.groupBy("series_id", "season").agg(F.count(F.lit(1)).alias("_n"))
+    """Per series, seasons with more than ``long_above`` episodes and the other seasons.
+
+    Episodes without a series or a season belong to no season and are left out.
+    """
+    known = episodes.where(F.col("series_id").isNotNull() & F.col("season").isNotNull())
+    per_season = known.groupBy("series_id", "season").agg(F.count(F.lit(1)).alias("_n"))
     return band_counts(
         per_season,
         ["series_id"],

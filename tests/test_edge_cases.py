@@ -488,7 +488,7 @@ def test_series_average_counts_rows_over_distinct_seasons(spark):
     )
     tv = spark.createDataFrame([("S", "Comedy"), ("T", "Drama")], "series_id string, genre string")
     assert rows_of(series.series_avg_episodes(episodes, tv)) == [("S", 2.0)]
-    assert as_bag(rows_of(series.series_season_lengths(episodes, long_above=1))) == [("S", 1, 2), ("T", 0, 1)]
+    assert as_bag(rows_of(series.series_season_lengths(episodes, long_above=1))) == [("S", 1, 1), ("T", 0, 1)]
 
 
 def test_monthly_exceedances_count_days_once(spark):

@@ -227,3 +227,26 @@ def test_command_line_writes_result_lines(data_root, tmp_path):
                 lines.extend(fh.read().splitlines())
     counts = [int(line.split(",")[1]) for line in lines]
     assert counts and counts == sorted(counts, reverse=True)
+
+
+@pytest.mark.parametrize(
+    "value,text",
+    [
+        (50.0, "50.0"),
+        (0.0, "0.0"),
+        (-1.0, "-1.0"),
+        (0.001, "0.001"),
+        (0.0001, "0.0001"),
+        (9999999.5, "9999999.5"),
+        (10000000.0, "10000000.0"),
+        (12345678.9, "12345678.9"),
+        (-250000000.0, "-250000000.0"),
+        (1e20, "100000000000000000000.0"),
+        (None, ""),
+    ],
+)
+def test_doubles_render_as_plain_decimals(spark, value, text):
+    from tessera.sources.text import lines_of
+
+    df = spark.createDataFrame([(value,)], "x double")
+    assert rows_of(lines_of(df)) == [(text,)]

@@ -129,6 +129,26 @@ def user_category_frequencies(purchases: DataFrame, catalogue: DataFrame) -> Dat
     )
 
 
+def item_top_buyer_share(purchases: DataFrame) -> DataFrame:
+    """Per item, its purchases, its largest buyer and that buyer's share of them.
+
+    Flags items whose sales hinge on one account. Ties between buyers go to
+    the smallest user id. Both steps are partial aggregations: per (item,
+    user) and then per item, so an item bought everywhere or a reseller
+    buying everything never lands whole in one task.
+    """
+    per_buyer = purchases.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    best = F.max(F.struct(F.col("_n"), (-F.col("user_id")).alias("_neg_user")))
+    per_item = per_buyer.groupBy("item_id").agg(F.sum("_n").alias("n"), best.alias("_best"))
+    return per_item.select(
+        "item_id",
+        "n",
+        (-F.col("_best._neg_user")).alias("top_user_id"),
+        F.col("_best._n").alias("top_n"),
+        (F.col("_best._n") / F.col("n")).alias("share"),
+    )
+
+
 def purchases_distinct_rows(purchases: DataFrame) -> DataFrame:
     """Each distinct purchase row once; nulls compare equal."""
     return purchases.select("sold_at", "user_id", "item_id", "price").distinct()
@@ -169,6 +189,10 @@ def run_user_category_frequencies(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def run_item_top_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return item_top_buyer_share(load(spark, data_dir, "purchases"))
+
+
 def run_purchases_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases_distinct_rows(load(spark, data_dir, "purchases"))
 
@@ -210,3 +234,12 @@ HAVING count(*) = (SELECT count(DISTINCT category) FROM j)
 """
 
 PURCHASES_DISTINCT_ROWS_SQL = "SELECT DISTINCT sold_at, user_id, item_id, price FROM purchases"
+
+ITEM_TOP_BUYER_SHARE_SQL = """
+WITH c AS (SELECT item_id, user_id, count(*) AS n FROM purchases GROUP BY 1, 2),
+t AS (SELECT item_id, sum(n) AS total, max(n) AS top_n FROM c GROUP BY 1)
+SELECT t.item_id, CAST(t.total AS BIGINT) AS n,
+       (SELECT min(c.user_id) FROM c WHERE c.item_id = t.item_id AND c.n = t.top_n) AS top_user_id,
+       CAST(t.top_n AS BIGINT) AS top_n, t.top_n / t.total AS share
+FROM t
+"""

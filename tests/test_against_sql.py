@@ -48,6 +48,7 @@ CASES = [
     (purchases, "category_top_items"),
     (purchases, "users_buying_every_category"),
     (purchases, "purchases_distinct_rows"),
+    (purchases, "item_top_buyer_share"),
     (energy, "city_most_small_houses"),
     (energy, "countries_without_heavy_users"),
     (energy, "heavy_cities_per_country"),

@@ -521,3 +521,12 @@ def test_neighbor_pressure_counts_full_neighbours_per_instant(spark):
         (1, "2024-03-01", 2, 0, 2, 0, 0.0),
         (2, "2024-03-01", 1, 0, 1, 1, 1.0),
     ]
+
+
+def test_item_top_buyer_ties_go_to_smallest_user(spark):
+    df = purchase_rows(
+        spark,
+        [(T(2022, 1, 1), 7, 1, 1.0), (T(2022, 1, 2), 7, 1, 1.0), (T(2022, 1, 3), 3, 1, None), (T(2022, 1, 4), 3, 1, 2.0),
+         (T(2022, 1, 5), 9, 1, 1.0), (T(2022, 1, 1), 5, 2, 1.0)],
+    )
+    assert as_bag(rows_of(purchases.item_top_buyer_share(df))) == [(1, 5, 3, 2, 0.4), (2, 1, 5, 1, 1.0)]

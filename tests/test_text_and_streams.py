@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import as_bag, rows_of
 from tessera.plans import products, reports, sensors
@@ -250,3 +251,56 @@ def test_doubles_render_as_plain_decimals(spark, value, text):
 
     df = spark.createDataFrame([(value,)], "x double")
     assert rows_of(lines_of(df)) == [(text,)]
+
+
+def test_report_job_reads_text_inputs(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    units = load(spark, data_dir, "product_units")
+    units_text = str(tmp_path / "units_text")
+    line = F.concat_ws(
+        ",",
+        "product_id",
+        F.date_format("sale_date", "yyyy/MM/dd"),
+        F.coalesce(F.col("units").cast("string"), F.lit("")),
+    )
+    units.select(line.alias("line")).write.text(units_text)
+    products_text = str(tmp_path / "products_text")
+    write_lines(load(spark, data_dir, "products"), products_text)
+    from_text = reports.sales_report_job(
+        spark, products_text, units_text, str(tmp_path / "t1"), str(tmp_path / "t2"), fmt="text"
+    )
+    from_parquet = reports.sales_report_job(
+        spark,
+        table_path(data_dir, "products"),
+        table_path(data_dir, "product_units"),
+        str(tmp_path / "p1"),
+        str(tmp_path / "p2"),
+    )
+    assert as_bag(rows_of(from_text)) == as_bag(rows_of(from_parquet))
+
+
+def test_report_command_line(data_root, tmp_path):
+    import subprocess
+    import sys
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out1, out2 = str(tmp_path / "countries"), str(tmp_path / "cities")
+    done = subprocess.run(
+        [
+            sys.executable,
+            "-m",
+            "tessera.plans.reports",
+            "energy",
+            table_path(data_dir, "houses"),
+            table_path(data_dir, "house_power"),
+            out1,
+            out2,
+        ],
+        cwd=repo,
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert os.path.exists(os.path.join(out1, "_SUCCESS")) and os.path.exists(os.path.join(out2, "_SUCCESS"))

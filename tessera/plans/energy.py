@@ -20,6 +20,7 @@ from tessera.operators.ranking import top_one
 from tessera.operators.windows import period_change
 from tessera.plans._output import emit_key_value, emit_lines
 from tessera.sources.tables import load
+from tessera.sources.text import read_text_table
 
 DAY_KEY = ["house_id", "reading_date"]
 
@@ -183,6 +184,14 @@ def run_city_most_small_houses(
     return emit_key_value(city_most_small_houses(load(spark, data_dir, "houses")), out, "city", ["n"])
 
 
+def run_city_most_small_houses_from_text(
+    spark: SparkSession, houses_path: str, out: str | None = None
+) -> DataFrame:
+    """As ``run_city_most_small_houses`` over houses stored as comma-separated text."""
+    result = city_most_small_houses(read_text_table(spark, houses_path, "houses"))
+    return emit_key_value(result, out, "city", ["n"])
+
+
 def run_countries_without_heavy_users(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -208,6 +217,14 @@ def run_countries_with_large_cities(
     return emit_key_value(result, out, "country", ["avg_houses"])
 
 
+def run_countries_with_large_cities_from_text(
+    spark: SparkSession, houses_path: str, out: str | None = None
+) -> DataFrame:
+    """As ``run_countries_with_large_cities`` over houses stored as comma-separated text."""
+    result = countries_with_large_cities(read_text_table(spark, houses_path, "houses"))
+    return emit_key_value(result, out, "country", ["avg_houses"])
+
+
 def run_houses_rising_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return houses_rising_quarters(load(spark, data_dir, "houses"), load(spark, data_dir, "house_power"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import top_k, top_per_group
 from tessera.plans._output import emit_key_value, emit_lines
 from tessera.sources.tables import load
+from tessera.sources.text import read_text_table
 
 ACCEPTED = "Accepted"
 REJECTED = "Rejected"
@@ -100,6 +101,18 @@ def run_jobs_only_rejected(spark: SparkSession, data_dir: str, out: str | None =
     return emit_key_value(result, out, "job_id", ["n_rejected"])
 
 
+def run_jobs_only_rejected_from_text(
+    spark: SparkSession, offers_path: str, out: str | None = None
+) -> DataFrame:
+    """As ``run_jobs_only_rejected`` over offers stored as comma-separated text.
+
+    Header lines (first field ``OfferID``) are dropped wherever they occur and
+    a malformed line fails the job.
+    """
+    result = jobs_only_rejected(read_text_table(spark, offers_path, "job_offers"))
+    return emit_key_value(result, out, "job_id", ["n_rejected"])
+
+
 def run_top_salary_countries(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:

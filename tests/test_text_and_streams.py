@@ -304,3 +304,27 @@ def test_report_command_line(data_root, tmp_path):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert os.path.exists(os.path.join(out1, "_SUCCESS")) and os.path.exists(os.path.join(out2, "_SUCCESS"))
+
+
+def test_text_entry_points_equal_parquet_ones(spark, data_root, tmp_path):
+    from tessera.plans import energy, recruitment
+
+    data_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(data_root, "sf0.01")
+    houses_text, offers_text = str(tmp_path / "houses"), str(tmp_path / "offers")
+    write_lines(load(spark, data_dir, "houses"), houses_text)
+    write_lines(load(spark, data_dir, "job_offers"), offers_text)
+    pairs = [
+        (energy.run_city_most_small_houses_from_text(spark, houses_text), energy.run_city_most_small_houses(spark, data_dir)),
+        (
+            energy.run_countries_with_large_cities_from_text(spark, houses_text),
+            energy.run_countries_with_large_cities(spark, data_dir),
+        ),
+        (recruitment.run_jobs_only_rejected_from_text(spark, offers_text), recruitment.run_jobs_only_rejected(spark, data_dir)),
+    ]
+    for from_text, from_parquet in pairs:
+        assert as_bag(rows_of(from_text)) == as_bag(rows_of(from_parquet))
+    out = str(tmp_path / "rejected")
+    recruitment.run_jobs_only_rejected_from_text(spark, offers_text, out=out)
+    assert all("\t" in line for (line,) in rows_of(read_lines(spark, out)))

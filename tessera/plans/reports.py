@@ -20,13 +20,36 @@ from pyspark.sql import functions as F
 
 from tessera.plans import energy, products, purchases, recruitment
 from tessera.session import path_exists
+from tessera.sources.schemas import TABLES
 from tessera.sources.tables import read_table
 from tessera.sources.text import read_lines, read_text_table, write_lines
 
 
+def check_parquet_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Fail unless the Parquet files at ``path`` hold every column of table ``name`` with its type.
+
+    Only file footers are read, on the driver, so a wrong or retyped input
+    stops the job before any task runs.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"input not found: {path}")
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    wrong = [
+        f"{f.name} ({stored.get(f.name)} instead of {f.dataType})"
+        for f in TABLES[name].fields
+        if stored.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError(f"{path} does not match the {name} schema: {', '.join(wrong)}")
+
+
 def read_input(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` at ``path`` by its fixed schema, from Parquet or comma-separated text."""
+    """Read table ``name`` at ``path`` by its fixed schema, from Parquet or comma-separated text.
+
+    Parquet inputs are checked against the fixed schema first.
+    """
     if fmt == "parquet":
+        check_parquet_schema(spark, path, name)
         return read_table(spark, path, name)
     if fmt == "text":
         return read_text_table(spark, path, name)
@@ -56,11 +79,11 @@ def sales_report_job(
 ) -> DataFrame:
     """Products with decreased sales (2019 to 2021) into ``out1``; yearly best sellers into ``out2``.
 
-    Both results come from the daily units alone; the products table is part
-    of the job's inputs and must exist, but none of its rows is needed.
+    Both results come from the daily units alone; the products input is
+    checked like the others (it must exist and, as Parquet, match its schema)
+    but none of its rows is needed.
     """
-    if not path_exists(spark, products_path):
-        raise FileNotFoundError(f"input not found: {products_path}")
+    read_input(spark, products_path, "products", fmt)
     units = read_input(spark, units_path, "product_units", fmt)
     return _write_two(
         spark,

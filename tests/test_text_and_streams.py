@@ -328,3 +328,14 @@ def test_text_entry_points_equal_parquet_ones(spark, data_root, tmp_path):
     out = str(tmp_path / "rejected")
     recruitment.run_jobs_only_rejected_from_text(spark, offers_text, out=out)
     assert all("\t" in line for (line,) in rows_of(read_lines(spark, out)))
+
+
+def test_report_job_rejects_a_retyped_input(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    retyped = str(tmp_path / "units_retyped")
+    load(spark, data_dir, "product_units").withColumn("units", F.col("units").cast("string")).write.parquet(retyped)
+    with pytest.raises(ValueError, match="units"):
+        reports.sales_report_job(
+            spark, table_path(data_dir, "products"), retyped, str(tmp_path / "a"), str(tmp_path / "b")
+        )
+    assert not os.path.exists(str(tmp_path / "a"))

@@ -86,6 +86,29 @@ def job_offer_status_counts(postings: DataFrame, offers: DataFrame) -> DataFrame
     )
 
 
+def offer_acceptance_by_country(postings: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per country, accepted offers over decided (accepted or rejected) offers.
+
+    Offers are counted per job first, so a posting with very many offers
+    joins the postings as one row. Offers of unknown jobs and countries
+    without a decided offer are left out.
+    """
+    status = F.col("status")
+    per_job = offers.groupBy("job_id").agg(
+        F.count_if(status == ACCEPTED).alias("_accepted"),
+        F.count_if(status == REJECTED).alias("_rejected"),
+    )
+    per_country = (
+        per_job.join(postings.select("job_id", "country"), "job_id")
+        .groupBy("country")
+        .agg(F.sum("_accepted").alias("n_accepted"), F.sum("_rejected").alias("n_rejected"))
+        .where((F.col("n_accepted") + F.col("n_rejected")) > 0)
+    )
+    return per_country.withColumn(
+        "acceptance", F.col("n_accepted") / (F.col("n_accepted") + F.col("n_rejected"))
+    )
+
+
 def contracts_without_accepted_offer(offers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts whose offer is missing (``missing_offer``) or not accepted (``not_accepted``)."""
     known = offers.select("offer_id", "status", F.lit(True).alias("_known"))
@@ -139,6 +162,12 @@ def run_job_offer_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def run_offer_acceptance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offer_acceptance_by_country(
+        load(spark, data_dir, "job_postings"), load(spark, data_dir, "job_offers")
+    )
+
+
 def run_contracts_without_accepted_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts_without_accepted_offer(
         load(spark, data_dir, "job_offers"), load(spark, data_dir, "job_contracts")
@@ -185,3 +214,15 @@ SELECT k.contract_id, k.offer_id, o.status,
 FROM job_contracts k LEFT JOIN job_offers o ON o.offer_id = k.offer_id
 WHERE o.offer_id IS NULL OR o.status IS DISTINCT FROM 'Accepted'
 """
+
+OFFER_ACCEPTANCE_BY_COUNTRY_SQL = """
+WITH c AS (
+  SELECT p.country,
+         CAST(count_if(coalesce(o.status = 'Accepted', false)) AS BIGINT) AS n_accepted,
+         CAST(count_if(coalesce(o.status = 'Rejected', false)) AS BIGINT) AS n_rejected
+  FROM job_offers o JOIN job_postings p ON p.job_id = o.job_id
+  GROUP BY p.country
+)
+SELECT country, n_accepted, n_rejected, n_accepted / (n_accepted + n_rejected) AS acceptance
+FROM c WHERE n_accepted + n_rejected > 0
+"""

@@ -43,6 +43,7 @@ CASES = [
     (recruitment, "country_top_titles"),
     (recruitment, "job_offer_status_counts"),
     (recruitment, "contracts_without_accepted_offer"),
+    (recruitment, "offer_acceptance_by_country"),
     (purchases, "users_many_distinct_items"),
     (purchases, "top_buyers_any_year"),
     (purchases, "category_top_items"),

@@ -226,6 +226,10 @@ def test_recruitment_status_compares_as_stored(spark):
     counts = as_bag(rows_of(recruitment.job_offer_status_counts(postings, offers)))
     assert counts == [(1, 0, 11, 2), (2, 1, 12, 0), (3, 1, 0, 1), (4, 0, 0, 0)]
     assert rows_of(recruitment.top_salary_countries(postings, offers)) == [("FR", 90000.0)]
+    assert as_bag(rows_of(recruitment.offer_acceptance_by_country(postings, offers))) == [
+        ("FR", 2, 12, round(2 / 14, 6)),
+        ("IT", 0, 11, 0.0),
+    ]
     contracts = spark.createDataFrame(
         [(1, 40, D(2020, 1, 1), None), (2, 41, D(2020, 1, 1), None), (3, 11, D(2020, 1, 1), None), (4, 99, D(2020, 1, 1), None)],
         JOB_CONTRACTS,

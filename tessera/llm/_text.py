@@ -39,7 +39,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def by_bytes(batches: Iterable[pa.RecordBatch], limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
     for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0

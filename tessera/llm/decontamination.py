@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,6 +139,16 @@ def _search(index: Benchmark, texts: pa.Array, least: float) -> list[tuple[int,
     return [(*key, *found) for key, found in best.items()]
 
 
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """Broadcast indexes of the items, at most about ``ITEMS_AT_ONCE`` in each."""
+    items = benchmark.select("item_id", "text").where(F.col("text").rlike("[^\\s\\p{Punct}]")).distinct()
+    passes = -(-items.count() // ITEMS_AT_ONCE)
+    for k in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
+        if len(part):
+            yield benchmark.sparkSession.sparkContext.broadcast(Benchmark.build(part["item_id"].tolist(), part["text"].tolist()))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity`` of each contained item.
 
@@ -147,20 +159,29 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     without any word are contained in nothing. Repeated rows of ``docs`` give
     repeated rows; repeated items count once. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where(F.col("text").rlike("[^\\s\\p{Punct}]")).distinct()
-    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    schema = "doc_id long, item_id {}, first_word long, n_words long, similarity double".format(dict(items.dtypes)["item_id"])
-    found = spark.createDataFrame([], schema)
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
-        if len(part):
-            index = spark.sparkContext.broadcast(Benchmark.build(part["item_id"].tolist(), part["text"].tolist()))
-            found = found.unionByName(id_and_text(docs).mapInArrow(_searcher(index, least), schema))
-    return found
+    schema = f"doc_id long, item_id {dict(benchmark.dtypes)['item_id']}, first_word long, n_words long, similarity double"
+    found = [id_and_text(docs).mapInArrow(_searcher(index, least), schema) for index in _indexes(benchmark)]
+    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, with all columns, that contain no item of ``benchmark``."""
+
+    def leaver(index: Broadcast):
+        def leave(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in by_bytes(batches):
+                clean = np.ones(batch.num_rows, bool)
+                clean[[row[0] for row in _search(index.value, pc.fill_null(batch["text"], ""), least)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return leave
+
+    for index in _indexes(benchmark):
+        docs = docs.mapInArrow(leaver(index), docs.schema)
+    return docs
 
 
-def _searcher(index, least: float):
+def _searcher(index: Broadcast, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             rows = _search(index.value, batch["text"], least)

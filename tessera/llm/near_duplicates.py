@@ -184,6 +184,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     return first.join(classes, "first", "left").select("doc_id", class_id.alias("class_id")).distinct()
 
 
+def one_per_class(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``docs`` without those that have a near duplicate of smaller id; rows without an id stay."""
+    later = near_duplicates(docs, least).where("doc_id <> class_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every document in the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

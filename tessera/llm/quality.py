@@ -170,6 +170,18 @@ def grade_documents(docs: DataFrame, labels: DataFrame, min_chance: float = 0.5)
     return score_grades(docs, model).withColumn("keep", F.col("top_chance") >= min_chance)
 
 
+def keep_good(docs: DataFrame, model: GradeModel, min_chance: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all columns, that reach the top grade with ``min_chance``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            tails = shared.value.tails(*text_features(pc.fill_null(batch["text"], "")))
+            yield batch.filter(pa.array(tails[:, -1] >= min_chance))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected grade, chance of the top grade and selection of the ``documents`` table."""
     return grade_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))

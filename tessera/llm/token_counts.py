@@ -9,52 +9,35 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm._text import by_bytes, id_and_text, saved, split_before_spaces
-
-# A pre-token is frequent from this share of all uses on, so at most 200,000
-# of them exist; with the length bound they fit in a small broadcast.
-FREQUENT_SHARE = 1 / 200_000
-FREQUENT_MAX_CHARS = 64
+from tessera.llm._text import id_and_text, saved, split_before_spaces
+from tessera.llm.terms import count_terms, sum_over_terms
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def distinct_pre_tokens(docs: DataFrame) -> DataFrame:
-    """``piece`` and its number of ``uses`` over all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            words = split_before_spaces(batch["text"])
-            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            yield pa.RecordBatch.from_arrays([words.vocabulary, pa.array(uses)], ["piece", "uses"])
-
-    texts = id_and_text(docs).where(F.length("text") > 0)
-    return texts.mapInArrow(count, "piece string, uses long").groupBy("piece").agg(F.sum("uses").alias("uses"))
-
-
-def tokenized_once(pieces: DataFrame, model_file: str) -> DataFrame:
-    """Add ``n_pieces``, the number of tokens that ``piece`` takes inside a text."""
+def tokenized_once(terms: DataFrame, model_file: str) -> DataFrame:
+    """Add ``n_tokens``, the number of tokens that the pre-token ``term`` takes inside a text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         # A line end never merges with a neighbour, and keeps the model from
-        # adding its own leading space to the piece.
+        # adding its own leading space to the pre-token.
         lead = len(model.encode("\n"))
         for batch in batches:
-            counts = [len(ids) - lead for ids in model.encode([f"\n {p}" for p in batch["piece"].to_pylist()], num_threads=1)]
-            yield pa.RecordBatch.from_arrays([batch["piece"], batch["uses"], pa.array(counts, pa.int64())], ["piece", "uses", "n_pieces"])
+            texts = [f"\n {term}" for term in batch["term"].to_pylist()]
+            counts = [float(len(ids) - lead) for ids in model.encode(texts, num_threads=1)]
+            yield pa.RecordBatch.from_arrays([batch["term"], batch["uses"], pa.array(counts, pa.float64())], ["term", "uses", "n_tokens"])
 
-    return pieces.mapInArrow(encode, "piece string, uses long, n_pieces long")
+    return terms.mapInArrow(encode, "term string, uses long, n_tokens double")
 
 
 def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -64,50 +47,17 @@ def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     only at the front. A null text counts as empty; an empty text has no
     tokens. Rows that share a ``doc_id``, null included, are summed as parts
     of one document. Columns beside ``doc_id`` and ``text`` are ignored.
-
-    Piece counts of frequent pre-tokens are broadcast (their number has a
-    fixed bound); all others meet their documents in a shuffled join.
     """
-    pieces = saved(tokenized_once(distinct_pre_tokens(docs), model_file), "pre-tokens")
-    total = pieces.agg(F.sum("uses")).first()[0] or 0
-    frequent = (F.col("uses") > total * FREQUENT_SHARE) & (F.length("piece") <= FREQUENT_MAX_CHARS)
-    known = pieces.where(frequent).select("piece", "n_pieces").toPandas()
-    lookup = docs.sparkSession.sparkContext.broadcast((known["piece"].tolist(), known["n_pieces"].to_numpy(np.int64)))
-
-    def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, sizes = lookup.value
-        names = pa.array(names, pa.string())
-        sizes = np.append(sizes, 0)
-        for batch in by_bytes(batches):
-            words = split_before_spaces(batch["text"])
-            at = pc.fill_null(pc.index_in(words.vocabulary, names), -1).to_numpy(zero_copy_only=False)
-            n_texts = batch.num_rows
-            owners = words.owners()
-            n_bytes = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)
-            summed = np.bincount(owners, sizes[at][words.codes], n_texts).astype(np.int64)
-            rare = (at[words.codes] < 0) & (n_bytes[owners] > 0)
-            pairs, uses = np.unique(owners[rare] * len(at) + words.codes[rare], return_counts=True)
-            # One row per document carries its bytes and the sum so far. Its
-            # key starts with a space and a letter, as no rare pre-token that
-            # was split at spaces does, so it joins nothing and spreads evenly.
-            ids = batch["doc_id"]
-            own = pc.binary_join_element_wise(" id", pc.fill_null(ids.cast(pa.string()), "null"), "")
-            none = np.zeros(len(pairs), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([ids, ids.take(pa.array(pairs // max(len(at), 1)))]),
-                    pa.concat_arrays([own, words.vocabulary.take(pa.array(pairs % max(len(at), 1)))]),
-                    pa.array(np.concatenate([np.zeros(n_texts, np.int64), uses])),
-                    pa.array(np.concatenate([n_bytes.astype(np.int64), none])),
-                    pa.array(np.concatenate([summed, none])),
-                ],
-                ["doc_id", "piece", "freq", "n_bytes", "summed"],
-            )
-
-    parts = id_and_text(docs).mapInArrow(per_document, "doc_id long, piece string, freq long, n_bytes long, summed long")
-    rare = pieces.where(~frequent).select("piece", "n_pieces")
-    tokens = F.col("summed") + F.col("freq") * F.coalesce("n_pieces", F.lit(0))
-    return parts.join(rare, "piece", "left").groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+    texts = id_and_text(docs)
+    terms = saved(tokenized_once(count_terms(texts, split_before_spaces), model_file), "pre-tokens")
+    # An empty text still has one, empty, pre-token: the space put before it.
+    blank = F.when(F.col("n_bytes") == 0, 0).otherwise(F.col("n_tokens"))
+
+    def measure(batch, words):
+        return [pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype("int64")]
+
+    counts = sum_over_terms(texts, split_before_spaces, terms, {"n_tokens": 0.0}, {"n_bytes": "long"}, measure)
+    return counts.select("doc_id", "n_bytes", blank.cast("long").alias("n_tokens"))
 
 
 def run_token_counts(spark: SparkSession, sf_dir: str, model_file: str | None = None, limit: int = 4096) -> DataFrame:

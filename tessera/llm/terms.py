@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm._text import Words, by_bytes
 
-# A term is frequent from this share of all uses on, so at most 200,000 terms
-# are; with the length bound they fit in a small broadcast.
-FREQUENT_SHARE = 1 / 200_000
+# A term is frequent from this share of all uses on, so at most a million terms
+# are; with the length bound they take less than 100 MB in a broadcast.
+FREQUENT_SHARE = 1 / 1_000_000
 FREQUENT_MAX_CHARS = 64
 
 
@@ -60,7 +60,7 @@ def sum_over_terms(
         frequent_terms, table = lookup.value
         frequent_terms = pa.array(frequent_terms, pa.string())
         table = np.vstack([table, np.zeros(len(values))])
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, 6 << 20):
             words = split(batch["text"])
             n_texts, size = batch.num_rows, max(len(words.vocabulary), 1)
             at = pc.fill_null(pc.index_in(words.vocabulary, frequent_terms), -1).to_numpy(zero_copy_only=False)

@@ -15,8 +15,8 @@ from tessera.session import fresh_folder
 
 # Written between pieces that are split apart; a text that holds it stays whole.
 _MARK = "\x00"
-# White space before a space that is followed by more white space or the end.
-_SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] ([\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)|  "
+# Spaces beside other white space or at the start, which tokenizers may join.
+_SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] ([\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)|^ |  "
 
 
 class Words(NamedTuple):

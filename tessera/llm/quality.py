@@ -65,53 +65,61 @@ class GradeModel(NamedTuple):
         return _sigmoid(scores[:, None] - self.thresholds[None, :])
 
 
-def _deviation(features: np.ndarray, with_grade: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """Standard errors between the mean grade of the texts with each feature and of all."""
-    size = 1 << FEATURE_BITS
-    texts = np.maximum(np.bincount(features, minlength=size), 1)
-    off = np.bincount(features, with_grade - grades.mean(), size)
-    return off / np.sqrt(texts) / max(grades.std(), 1e-9)
+def _telling(graded: DataFrame, mean: float, spread: float, max_features: int, min_deviation: float) -> tuple[np.ndarray, np.ndarray]:
+    """Features whose texts have another mean grade than all, and by how many standard errors."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, off = np.zeros(1 << FEATURE_BITS, np.int64), np.zeros(1 << FEATURE_BITS)
+        for batch in by_bytes(batches):
+            features, starts = text_features(batch["text"])
+            texts += np.bincount(features, minlength=len(texts))
+            off += np.bincount(features, np.repeat(batch["grade"].to_numpy() - mean, np.diff(starts)), len(texts))
+        seen = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(texts[seen]), pa.array(off[seen])], ["feature", "texts", "off"])
+
+    sums = graded.mapInArrow(add_up, "feature long, texts long, off double").groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("off").alias("off"))
+    scored = sums.select("feature", (F.abs("off") / F.sqrt("texts") / spread).alias("deviation")).where(F.col("deviation") >= min_deviation)
+    found = scored.orderBy(F.desc("deviation"), "feature").limit(max_features).toPandas()
+    return found["feature"].to_numpy(np.int64), found["deviation"].to_numpy(float)
 
 
 def fit_grades(rated: DataFrame, sample_docs: int = 20_000, max_features: int = 1000, min_deviation: float = 4.0, ridge: float = 1.0) -> GradeModel:
     """Fit ``text`` and ``grade`` (0, 1, ...) of about ``sample_docs`` rated documents.
 
-    The documents are chosen by a hash of ``doc_id``; their features, not
-    their texts, reach the driver. A feature gets a weight only if the mean
+    The documents are chosen by a hash of ``doc_id``; the driver gets the few
+    features with a weight, not the texts. A feature gets a weight only if the mean
     grade of the texts that have it lies ``min_deviation`` standard errors off
     the overall mean, up to ``max_features`` of them; the many others would
     only name single documents. Rows without a grade are left out. Without any
     rated row every text passes with even chances.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, 4 << 20):
-            features, starts = text_features(batch["text"])
-            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(features, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["grade"], lists], ["grade", "features"])
-
     rated = rated.where(F.col("grade").isNotNull())
     count = rated.select("doc_id").count()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_docs / max(count, 1))
-    texts = rated.where(share).select("grade", F.coalesce("text", F.lit("")).alias("text"))
-    sample = texts.mapInArrow(extract, "grade int, features array<int>").toArrow().combine_chunks()
-    grades = sample["grade"].to_numpy()
-    if not len(grades):
+    graded = rated.where(share).select("grade", F.coalesce("text", F.lit("")).alias("text"))
+    mean, spread = graded.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    if mean is None:
         return GradeModel(np.zeros(1 << FEATURE_BITS), np.zeros(1))
-    lists = sample["features"].combine_chunks()
-    features = lists.flatten().to_numpy().astype(np.int64)
-    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
-    deviation = np.abs(_deviation(features, np.repeat(grades, np.diff(starts)), grades))
-    telling = np.argsort(-deviation, kind="stable")[:max_features]
-    telling = telling[deviation[telling] >= min_deviation]
+    telling, deviation = _telling(graded, mean, max(spread, 1e-9), max_features, min_deviation)
     place = np.full(1 << FEATURE_BITS, -1)
     place[telling] = np.arange(len(telling))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            features, starts = text_features(batch["text"])
+            at = place[features]
+            ends = np.concatenate([[0], np.cumsum(at >= 0)])[starts]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[at >= 0], pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["grade"], lists], ["grade", "features"])
+
+    sample = graded.mapInArrow(extract, "grade int, features array<int>").toArrow().combine_chunks()
+    grades, lists = sample["grade"].to_numpy(), sample["features"].combine_chunks()
     rows = np.zeros((len(grades), len(telling)), np.float32)
-    owner = np.repeat(np.arange(len(grades)), np.diff(starts))
-    known = place[features] >= 0
     # Features that tell more are larger, so the ridge holds them back less.
-    size = (deviation[telling] / 10) ** 2
-    rows[owner[known], place[features[known]]] = size[place[features[known]]]
+    size = (deviation / 10) ** 2
+    found = lists.flatten().to_numpy()
+    rows[pc.list_parent_indices(lists).to_numpy(), found] = size[found]
     own, thresholds = _solve(rows, grades, ridge)
     weights = np.zeros(1 << FEATURE_BITS)
     weights[telling] = own * size

@@ -18,10 +18,10 @@ def minute_of_epoch(date: Column, hour: Column, minute: Column) -> Column:
 
 
 def exact_kwh(col: Column) -> Column:
-    """A reading as an exact decimal (six places), null counted as 0.
+    """A reading as an exact decimal (eighteen places), null counted as 0.
 
     Sums of doubles depend on the order in which partitions arrive, so equal
     totals computed twice may differ in their last bit; decimal sums do not,
     which keeps threshold and equality tests stable.
     """
-    return F.coalesce(col.cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
+    return F.coalesce(col.cast("decimal(38,18)"), F.lit(0).cast("decimal(38,18)"))

@@ -12,23 +12,19 @@ def double_text(col: Column) -> Column:
 
     Spark's own cast already gives the shortest round-trip digits ("50.0",
     "115400.25") but switches to scientific notation outside [1e-3, 1e7).
-    Those values are rendered through an exact decimal instead, with trailing
-    zeros removed, so every line reads as a plain decimal number.
+    There the point is moved by the exponent instead, so the digits stay the
+    same and every line reads as a plain decimal number.
     """
     plain = col.cast("string")
-    magnitude = F.abs(col)
-    fixed = F.regexp_replace(
-        F.regexp_replace(col.cast("decimal(38,12)").cast("string"), "0+$", ""),
-        r"\.$",
-        ".0",
-    )
-    in_plain_range = (col == 0) | ((magnitude >= 1e-3) & (magnitude < 1e7))
-    return (
-        F.when(col.isNull(), F.lit(None))
-        .when(F.isnan(col) | (magnitude == float("inf")), plain)
-        .when(in_plain_range, plain)
-        .otherwise(fixed)
-    )
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    # "-1.25E-5" has the digits 125 and the exponent -5; "1.0E7" has the digit 1.
+    digits = F.regexp_replace(F.regexp_replace(plain, "^-|E.*$|\\.", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(plain, "E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), plain).when(exponent < 0, small).otherwise(large)
 
 
 def value_text(col: Column, dtype: DataType) -> Column:

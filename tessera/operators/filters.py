@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 
 def _bound(value: dt.date, timestamp: bool) -> Column:
-    if timestamp:
-        return F.lit(dt.datetime(value.year, value.month, value.day))
-    return F.lit(value)
+    # A timestamp without zone is compared with midnight in no zone either, so
+    # the session's time zone makes no difference.
+    return F.lit(value).cast("timestamp_ntz") if timestamp else F.lit(value)
 
 
 def in_years(col: str | Column, years: Iterable[int], timestamp: bool = False) -> Column:

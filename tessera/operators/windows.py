@@ -54,7 +54,7 @@ def sliding_windows(
     """
     keys = list(keys)
     offsets = F.array(*[F.lit(i) for i in range(size)])
-    copies = df.where(F.col(value).isNotNull()).select(
+    copies = df.where(F.col(value).isNotNull() & F.col(ts).isNotNull()).select(
         *keys, ts, value, F.explode(offsets).alias("_pos")
     )
     starts = copies.withColumn("_start", F.col(ts) - F.col("_pos") * F.lit(step))

@@ -29,7 +29,7 @@ def dc_widespread_high_dates(
     """Dates on which at least ``floor(share * number of centres)`` centres were at ``>= min_kwh``."""
     needed = F.floor(centers.agg(F.count(F.lit(1))).scalar() * share)
     per_date = (
-        power.where(F.col("kwh") >= min_kwh)
+        power.where((F.col("kwh") >= min_kwh) & F.col("dc_id").isNotNull())
         .select("date", "dc_id")
         .distinct()
         .groupBy("date")
@@ -47,7 +47,7 @@ def dc_leading_continents(power: DataFrame, centers: DataFrame, year: int = 2021
     totals = (
         power.where(in_years("date", [year]))
         .groupBy("dc_id")
-        .agg(F.sum(F.col("kwh").cast("decimal(28,6)")).alias("_total"))
+        .agg(F.sum(F.col("kwh").cast("decimal(38,18)")).alias("_total"))
     )
     per_continent = (
         totals.join(centers.select("dc_id", "continent"), "dc_id")

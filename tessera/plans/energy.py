@@ -48,7 +48,7 @@ def countries_without_heavy_users(
     houses: DataFrame, power: DataFrame, year: int = 2022, max_daily: float = 30
 ) -> DataFrame:
     """Countries with no house whose ``year`` total divided by 365 exceeds ``max_daily``."""
-    heavy = _house_totals(power, year).where(F.col("total") / 365 > max_daily)
+    heavy = _house_totals(power, year).where(F.col("total") > max_daily * 365)
     heavy_countries = houses.join(heavy, "house_id", "left_semi").select("country")
     return houses.select("country").distinct().join(heavy_countries, "country", "left_anti")
 
@@ -168,7 +168,7 @@ def house_power_gaps(power: DataFrame) -> DataFrame:
     Yearly totals silently shrink when meter days are missing; this shows, per
     house, how many days between its first and last reading have no row.
     """
-    days = power.select("house_id", "reading_date").distinct()
+    days = first_copy(power.select("house_id", "reading_date"), DAY_KEY)
     return days.groupBy("house_id").agg(
         F.min("reading_date").alias("first_day"),
         F.max("reading_date").alias("last_day"),

@@ -10,7 +10,7 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.filters import date_between, in_years
@@ -154,6 +154,40 @@ def purchases_distinct_rows(purchases: DataFrame) -> DataFrame:
     return purchases.select("sold_at", "user_id", "item_id", "price").distinct()
 
 
+def category_monthly_revenue_change(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Revenue per category and month against the same month a year earlier, to see seasonal change.
+
+    A null price counts as 0 and purchases of unknown items drop out. The
+    year-earlier revenue is null without a purchase in that month; the ratio
+    is null without it or if it is 0.
+    """
+    month = F.trunc(F.col("sold_at").cast("date"), "month").alias("month")
+    per_item = purchases.groupBy("item_id", month).agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
+    now = (
+        per_item.join(catalogue.select("item_id", "category"), "item_id")
+        .groupBy("category", "month")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    before = now.select("category", F.add_months("month", 12).alias("month"), F.col("revenue").alias("revenue_year_before"))
+    ratio = F.try_divide("revenue", "revenue_year_before").alias("ratio")
+    return now.join(before, ["category", "month"], "left").select("category", "month", "revenue", "revenue_year_before", ratio)
+
+
+def buyer_cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many of its buyers buy again in each later month.
+
+    ``share`` is their part of all buyers of that first month.
+    """
+    month = F.trunc(F.col("sold_at").cast("date"), "month").alias("month")
+    active = purchases.select("user_id", month).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id")).alias("cohort")
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    counts = active.select("month", cohort).groupBy("cohort", later).agg(F.count(F.lit(1)).alias("buyers"))
+    # The largest count of a cohort is that of its first month, when all of it bought.
+    everyone = F.max("buyers").over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("buyers") / everyone)
+
+
 def run_users_many_distinct_items(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -189,6 +223,14 @@ def run_user_category_frequencies(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def run_category_monthly_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_monthly_revenue_change(load(spark, data_dir, "purchases"), load(spark, data_dir, "catalogue"))
+
+
+def run_buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyer_cohort_retention(load(spark, data_dir, "purchases"))
+
+
 def run_item_top_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_top_buyer_share(load(spark, data_dir, "purchases"))
 
@@ -243,3 +285,22 @@ SELECT t.item_id, CAST(t.total AS BIGINT) AS n,
        CAST(t.top_n AS BIGINT) AS top_n, t.top_n / t.total AS share
 FROM t
 """
+
+CATEGORY_MONTHLY_REVENUE_CHANGE_SQL = """
+WITH r AS (
+  SELECT c.category, CAST(date_trunc('month', p.sold_at) AS DATE) AS month, sum(coalesce(p.price, 0)) AS revenue
+  FROM purchases p JOIN catalogue c ON c.item_id = p.item_id GROUP BY 1, 2
+)
+SELECT a.category, a.month, a.revenue, b.revenue AS revenue_year_before,
+       CASE WHEN b.revenue <> 0 THEN a.revenue / b.revenue END AS ratio
+FROM r a LEFT JOIN r b ON b.category = a.category AND b.month = CAST(a.month - INTERVAL 1 YEAR AS DATE)
+"""
+
+BUYER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', sold_at) AS DATE) AS month FROM purchases),
+f AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY 1),
+s AS (SELECT cohort, count(*) AS users FROM f GROUP BY 1)
+SELECT f.cohort, CAST(date_diff('month', f.cohort, a.month) AS INTEGER) AS months_later,
+       count(*) AS buyers, count(*) / any_value(s.users) AS share
+FROM a JOIN f ON f.user_id = a.user_id JOIN s ON s.cohort = f.cohort GROUP BY 1, 2
+"""

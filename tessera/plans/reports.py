@@ -20,29 +20,10 @@ from pyspark.sql import functions as F
 
 from tessera.plans import energy, products, purchases, recruitment
 from tessera.session import path_exists
-from tessera.sources.schemas import TABLES
-from tessera.sources.tables import read_table
+from tessera.sources.tables import check_parquet_schema, read_table
 from tessera.sources.text import read_lines, read_text_table, write_lines
 
 
-def check_parquet_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail unless the Parquet files at ``path`` hold every column of table ``name`` with its type.
-
-    Only file footers are read, on the driver, so a wrong or retyped input
-    stops the job before any task runs.
-    """
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"input not found: {path}")
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    wrong = [
-        f"{f.name} ({stored.get(f.name)} instead of {f.dataType})"
-        for f in TABLES[name].fields
-        if stored.get(f.name) != f.dataType
-    ]
-    if wrong:
-        raise ValueError(f"{path} does not match the {name} schema: {', '.join(wrong)}")
-
-
 def read_input(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` at ``path`` by its fixed schema, from Parquet or comma-separated text.
 
@@ -59,6 +40,8 @@ def read_input(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 def _write_two(
     spark: SparkSession, first: DataFrame, second: DataFrame, out1: str, out2: str
 ) -> DataFrame:
+    if out1.rstrip("/") == out2.rstrip("/"):
+        raise ValueError(f"both results would go to {out1}")
     taken = [p for p in (out1, out2) if path_exists(spark, p)]
     if taken:
         raise FileExistsError(f"output folder already exists: {', '.join(taken)}")

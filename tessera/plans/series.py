@@ -31,13 +31,13 @@ def series_avg_episodes(episodes: DataFrame, tv_series: DataFrame, genre: str =
     """Episodes per season for each series of ``genre``: its episode rows over its distinct seasons.
 
     Episodes without a season still count as episodes; a null season is not a
-    season.
+    season. A series without any season has no mean (null).
     """
     chosen = tv_series.where(F.col("genre") == genre).select("series_id")
     return (
         episodes.join(chosen, "series_id", "left_semi")
         .groupBy("series_id")
-        .agg((F.count(F.lit(1)) / F.count_distinct("season")).alias("avg_episodes"))
+        .agg(F.try_divide(F.count(F.lit(1)), F.count_distinct("season")).alias("avg_episodes"))
     )
 
 

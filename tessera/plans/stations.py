@@ -8,7 +8,7 @@ reading, so they are deduplicated on that key before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import minute_of_epoch, time_slot
@@ -134,6 +134,30 @@ def station_busiest_slots(readings: DataFrame, width: int = 4) -> DataFrame:
     return top_per_group(per_slot, ["station_id"], "n_full").select("station_id", "slot", "n_full")
 
 
+def station_full_spells(readings: DataFrame) -> DataFrame:
+    """Per station, how often it fills up and its longest unbroken full spell.
+
+    A spell is a run of full readings at instants 15 minutes apart, also past
+    midnight. ``longest`` is its number of readings; the first instant is that
+    of the earliest longest spell. Stations that were never full are left out.
+    """
+    full = first_copy(readings.where(F.col("free_slots") == 0), ["station_id", "reading_date", "hour", "minute"])
+    at = full.select("station_id", minute_of_epoch(F.col("reading_date"), F.col("hour"), F.col("minute")).alias("at"))
+    # Within a spell the time grows by 15 minutes per reading, so this stays the same.
+    spell = F.col("at") - 15 * F.row_number().over(Window.partitionBy("station_id").orderBy("at"))
+    spells = at.withColumn("_spell", spell).groupBy("station_id", "_spell").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("at"))
+    best = F.max(F.struct("n", (-F.col("at")).alias("before"))).alias("best")
+    start = -F.col("best.before")
+    return spells.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_spells"), best).select(
+        "station_id",
+        "n_spells",
+        F.col("best.n").alias("longest"),
+        F.date_from_unix_date(F.floor(start / 1440).cast("int")).alias("reading_date"),
+        F.floor(F.pmod(start, F.lit(1440)) / 60).cast("int").alias("hour"),
+        F.pmod(start, F.lit(60)).cast("int").alias("minute"),
+    )
+
+
 def run_station_critical_share(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -165,6 +189,10 @@ def run_station_neighbor_pressure(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def run_station_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_full_spells(load(spark, data_dir, "station_readings"))
+
+
 def run_station_busiest_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_busiest_slots(load(spark, data_dir, "station_readings"))
 
@@ -255,3 +283,16 @@ SELECT f.station_id, f.reading_date, f.hour, f.minute, CAST(d.n AS BIGINT) AS n_
              WHERE e.station_id = f.station_id) AS DOUBLE) / d.n AS share
 FROM full_at f JOIN deg d ON d.station_id = f.station_id
 """
+
+STATION_FULL_SPELLS_SQL = """
+WITH f AS (
+  SELECT DISTINCT station_id, CAST(reading_date AS TIMESTAMP) + to_minutes(CAST(hour * 60 + minute AS INTEGER)) AS instant
+  FROM station_readings WHERE free_slots = 0
+),
+g AS (SELECT station_id, instant, instant - to_minutes(CAST(15 * row_number() OVER (PARTITION BY station_id ORDER BY instant) AS INTEGER)) AS spell FROM f),
+s AS (SELECT station_id, spell, count(*) AS n, min(instant) AS instant FROM g GROUP BY 1, 2),
+r AS (SELECT *, count(*) OVER (PARTITION BY station_id) AS n_spells,
+             row_number() OVER (PARTITION BY station_id ORDER BY n DESC, instant) AS k FROM s)
+SELECT station_id, n_spells, n AS longest, CAST(instant AS DATE) AS reading_date,
+       CAST(hour(instant) AS INTEGER) AS hour, CAST(minute(instant) AS INTEGER) AS minute FROM r WHERE k = 1
+"""

@@ -8,14 +8,20 @@ mode, so a short line, a surplus field, or a bad number or date stops the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from tessera.functions.text import value_text
 from tessera.sources.schemas import TABLES, TEXT_DATE_FORMAT, TEXT_HEADER_TOKEN
 
 
+# A plain or scientific number, or an empty field.
+_NUMBER = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)?$"
+
+
 def _csv_options(date_format: str | None) -> dict[str, str]:
     options = {
         "sep": ",",
@@ -27,8 +33,8 @@ def _csv_options(date_format: str | None) -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
-    if date_format:
-        options["dateFormat"] = date_format
+    options["dateFormat"] = date_format or "yyyy-MM-dd"
+    options["enableDateTimeParsingFallback"] = "false"
     return options
 
 
@@ -51,13 +57,17 @@ def read_delimited(
     reader-level ``header`` option would instead drop the first line of every
     file, data or not.
     """
-    options = _csv_options(date_format)
-    if header_token is None:
-        return spark.read.schema(schema).options(**options).csv(path)
     lines = spark.read.text(path)
-    data = lines.where(F.substring_index("value", ",", 1) != F.lit(header_token))
-    parsed = data.select(F.from_csv("value", schema.simpleString(), options).alias("row"))
-    return parsed.select("row.*")
+    fields = F.split("value", ",")
+    if header_token is not None:
+        lines = lines.where(F.get(fields, F.lit(0)) != F.lit(header_token))
+    # The parser takes forms like "5.0d" for numbers and skips blank lines.
+    numbers = [F.get(fields, F.lit(i)) for i, f in enumerate(schema.fields) if isinstance(f.dataType, DoubleType)]
+    sound = reduce(Column.__and__, [n.rlike(_NUMBER) for n in numbers], F.col("value") != "")
+    checked = F.when(sound, True).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "value")).cast("boolean"))
+    parsed = lines.where(checked).select(F.from_csv("value", schema.simpleString(), _csv_options(date_format)).alias("row"))
+    # The test for null makes Spark parse every line, whichever columns are used.
+    return parsed.where(F.col("row").isNotNull()).select("row.*")
 
 
 def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:

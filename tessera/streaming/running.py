@@ -37,10 +37,10 @@ ROCKSDB_PROVIDER = (
 def stream_source(data_dir: str, name: str) -> str:
     """Source pattern of table ``name``: its Parquet file or folder of part files.
 
-    A file stream needs a folder or a glob; the trailing ``*`` makes the path a
+    A file stream needs a folder or a glob; the brackets make the path a
     glob that matches a single ``<name>.parquet`` file as well as a folder.
     """
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def read_stream(
@@ -133,22 +133,22 @@ def daily_totals_stream(purchases: DataFrame) -> DataFrame:
 
 
 def run_sensor_critical_ranking_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume sensor_readings as a stream and return the current critical counts."""
     state_dir = state_dir or fresh_folder(spark, "sensor-critical-stream")
-    source = read_stream(spark, stream_source(data_dir, "sensor_readings"), "sensor_readings")
+    source = read_stream(spark, stream_source(data_dir, "sensor_readings"), "sensor_readings", files_per_trigger)
     counts = critical_counts_stream(source)
     table = run_available(counts, state_dir)
     return read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])
 
 
 def run_station_critical_share_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, share: float = 0.8
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, share: float = 0.8, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume station_readings as a stream and return stations above the critical share."""
     state_dir = state_dir or fresh_folder(spark, "station-share-stream")
-    source = read_stream(spark, stream_source(data_dir, "station_readings"), "station_readings")
+    source = read_stream(spark, stream_source(data_dir, "station_readings"), "station_readings", files_per_trigger)
     aggregated = station_share_counts_stream(source)
     table = run_available(aggregated, state_dir)
     counts = read_latest(spark, table, aggregated.schema, ["station_id"], ["critical", "total"])
@@ -158,11 +158,11 @@ def run_station_critical_share_stream(
 
 
 def run_daily_purchase_totals_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume purchases as a stream and return the current totals per day."""
     state_dir = state_dir or fresh_folder(spark, "daily-purchases-stream")
-    source = read_stream(spark, stream_source(data_dir, "purchases"), "purchases")
+    source = read_stream(spark, stream_source(data_dir, "purchases"), "purchases", files_per_trigger)
     totals = daily_totals_stream(source)
     table = run_available(totals, state_dir)
     return read_latest(spark, table, totals.schema, ["day"], ["n", "revenue"])

@@ -49,6 +49,9 @@ CASES = [
     (purchases, "category_top_items"),
     (purchases, "users_buying_every_category"),
     (purchases, "purchases_distinct_rows"),
+    (purchases, "category_monthly_revenue_change"),
+    (purchases, "buyer_cohort_retention"),
+    (stations, "station_full_spells"),
     (purchases, "item_top_buyer_share"),
     (energy, "city_most_small_houses"),
     (energy, "countries_without_heavy_users"),

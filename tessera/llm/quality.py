@@ -134,11 +134,12 @@ def _solve(rows: np.ndarray, grades: np.ndarray, ridge: float) -> tuple[np.ndarr
     weights, thresholds = np.zeros(rows.shape[1]), np.log((1 - passed) / passed)
     # A weak pull on the thresholds keeps them finite when nobody misses a grade.
     pull = np.diag(np.concatenate([np.full(len(weights), ridge), np.full(levels, 1e-3)]))
+    # The examples stay in single precision, as a wider copy would double their memory.
     for _ in range(25):
-        chance = _sigmoid((rows @ weights)[:, None] - thresholds[None, :])
+        chance = _sigmoid((rows @ weights.astype(np.float32))[:, None] - thresholds[None, :])
         error, spread = chance - above, chance * (1 - chance)
-        slope = np.concatenate([rows.T @ error.sum(axis=1), -error.sum(axis=0)])
-        cross = -(rows.T @ spread)
+        slope = np.concatenate([rows.T @ error.sum(axis=1, dtype=np.float32), -error.sum(axis=0)])
+        cross = -(rows.T @ spread.astype(np.float32))
         shared = rows.T @ (rows * spread.sum(axis=1, dtype=np.float32)[:, None])
         curve = np.block([[shared, cross], [cross.T, np.diag(spread.sum(axis=0))]]) + pull
         step = np.linalg.solve(curve, slope + pull @ np.concatenate([weights, thresholds]))

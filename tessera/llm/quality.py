@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tessera.llm._text import by_bytes, hash_words, id_and_text, split_words
 
 FEATURE_BITS = 20
+# Extracting features takes about fifty times the memory of their texts.
+TEXT_AT_ONCE = 4 << 20
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -70,7 +72,7 @@ def _telling(graded: DataFrame, mean: float, spread: float, max_features: int, m
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, off = np.zeros(1 << FEATURE_BITS, np.int64), np.zeros(1 << FEATURE_BITS)
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, TEXT_AT_ONCE):
             features, starts = text_features(batch["text"])
             texts += np.bincount(features, minlength=len(texts))
             off += np.bincount(features, np.repeat(batch["grade"].to_numpy() - mean, np.diff(starts)), len(texts))
@@ -106,7 +108,7 @@ def fit_grades(rated: DataFrame, sample_docs: int = 20_000, max_features: int =
     place[telling] = np.arange(len(telling))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, TEXT_AT_ONCE):
             features, starts = text_features(batch["text"])
             at = place[features]
             ends = np.concatenate([[0], np.cumsum(at >= 0)])[starts]
@@ -159,7 +161,7 @@ def score_grades(docs: DataFrame, model: GradeModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, TEXT_AT_ONCE):
             tails = shared.value.tails(*text_features(batch["text"]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])], ["doc_id", "expected_grade", "top_chance"])
 
@@ -184,7 +186,7 @@ def keep_good(docs: DataFrame, model: GradeModel, min_chance: float = 0.5) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, TEXT_AT_ONCE):
             tails = shared.value.tails(*text_features(pc.fill_null(batch["text"], "")))
             yield batch.filter(pa.array(tails[:, -1] >= min_chance))
 

@@ -17,6 +17,8 @@ TABLES = 16
 PICKED = 3
 # Buckets of up to this many texts are compared pair by pair.
 SMALL_BUCKET = 24
+# Hashing texts takes about fifteen times their memory.
+TEXT_AT_ONCE = 4 << 20
 
 
 def number_repeats(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -62,7 +64,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``same`` (a digest that equal texts share), ``runs`` (their number) and ``tables``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, TEXT_AT_ONCE):
             runs, starts = _hashed_runs(batch["text"])
             values = order_min_hashes(runs, starts).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * TABLES, pa.int32()), pa.array(values.ravel()))
@@ -125,7 +127,7 @@ def _run_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id`` and all its runs, four bytes each, of the ``wanted`` documents."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, TEXT_AT_ONCE):
             runs, starts = _hashed_runs(batch["text"])
             short = (runs >> np.uint64(32)).astype(np.uint32)
             lists = [short[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import band_counts, compare_periods, first_copy
 from tessera.operators.filters import in_years
+from tessera.operators.joins import left_anti_rows
 from tessera.operators.ranking import top_per_group, top_with_ties
 from tessera.operators.windows import period_change
 from tessera.plans._output import emit_lines
@@ -93,6 +94,17 @@ def category_units_bands(
     )
 
 
+def unlisted_product_days(products: DataFrame, units: DataFrame) -> DataFrame:
+    """Days with sales records per product id that the product list lacks.
+
+    Shows which ids the list should gain, or which records carry a wrong id.
+    Records without a product id are left out.
+    """
+    days = _daily(units.where(F.col("product_id").isNotNull())).select("product_id")
+    unlisted = left_anti_rows(days, products.select("product_id"))
+    return unlisted.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_days"))
+
+
 def run_largest_categories(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return emit_lines(largest_categories(load(spark, data_dir, "products")), out)
 
@@ -125,6 +137,12 @@ def run_category_units_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_unlisted_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unlisted_product_days(
+        load(spark, data_dir, "products"), load(spark, data_dir, "product_units")
+    )
+
+
 _DAILY_SQL = "SELECT DISTINCT product_id, sale_date, coalesce(units, 0) AS units FROM product_units"
 
 LARGEST_CATEGORIES_SQL = """
@@ -178,3 +196,10 @@ SELECT category,
        CAST(count_if(total > 10000) AS BIGINT) AS n_high
 FROM p GROUP BY category
 """
+
+UNLISTED_PRODUCT_DAYS_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS n_days
+FROM (SELECT DISTINCT product_id, sale_date FROM product_units WHERE product_id IS NOT NULL) d
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id)
+GROUP BY product_id
+"""

@@ -73,26 +73,31 @@ def station_neighbor_pressure(readings: DataFrame, neighbors: DataFrame) -> Data
     neighbour list: n_neighbors distinct listed neighbours, n_full_neighbors
     of them full at that instant, and their share. A low share means nearby
     stations can still take bikes; a share of 1 means no relief nearby.
-    Full instants are joined to the edge list on the neighbour, so the work
-    grows with full instants times neighbours, never with station pairs.
+    Each station also watches itself, so a single join of the full instants
+    with the watched stations tells both whether it is full and how many of its
+    neighbours are; the work grows with full instants times neighbours.
     """
     full = readings.where(F.col("free_slots") == 0).select("station_id", *INSTANT).distinct()
-    edges = neighbors.select("station_id", F.explode("neighbors").alias("neighbor_id")).distinct()
-    degree = edges.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_neighbors"))
-    met = (
-        full.withColumnRenamed("station_id", "neighbor_id")
-        .join(edges, "neighbor_id")
-        .groupBy("station_id", *INSTANT)
-        .agg(F.count(F.lit(1)).alias("n_full_neighbors"))
+    listed = neighbors.groupBy("station_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("neighbors"))).alias("listed")
     )
+    watched = listed.where(F.size("listed") > 0).select(
+        "station_id",
+        F.size("listed").cast("bigint").alias("n_neighbors"),
+        "listed",
+        F.explode(F.array_union("listed", F.array("station_id"))).alias("neighbor_id"),
+    ).withColumn("is_listed", F.array_contains("listed", F.col("neighbor_id"))).drop("listed")
     return (
-        full.join(degree, "station_id")
-        .join(met, READING_KEY, "left")
-        .select(
-            *READING_KEY,
-            "n_neighbors",
-            F.coalesce(F.col("n_full_neighbors"), F.lit(0).cast("bigint")).alias("n_full_neighbors"),
+        full.withColumnRenamed("station_id", "neighbor_id")
+        .join(watched, "neighbor_id")
+        .groupBy("station_id", *INSTANT)
+        .agg(
+            F.max("n_neighbors").alias("n_neighbors"),
+            F.count_if("is_listed").alias("n_full_neighbors"),
+            F.bool_or(F.col("neighbor_id") == F.col("station_id")).alias("is_full"),
         )
+        .where("is_full")
+        .select(*READING_KEY, "n_neighbors", "n_full_neighbors")
         .withColumn("share", F.col("n_full_neighbors") / F.col("n_neighbors"))
     )
 

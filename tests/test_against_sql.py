@@ -38,6 +38,7 @@ CASES = [
     (products, "products_unsold_in_year"),
     (products, "product_yearly_change"),
     (products, "category_units_bands"),
+    (products, "unlisted_product_days"),
     (recruitment, "jobs_only_rejected"),
     (recruitment, "top_salary_countries"),
     (recruitment, "country_top_titles"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import double_text
 from tessera.operators.windows import sliding_windows
-from tessera.plans import datacenters, energy, purchases, reports, series
+from tessera.plans import datacenters, energy, products, purchases, reports, series, stations
+from tessera.sources.schemas import STATION_NEIGHBORS, STATION_READINGS
 from tessera.sources.tables import load
 from tessera.sources.text import read_text_table
 
@@ -84,3 +85,20 @@ def test_equal_output_folders_are_refused_before_writing(spark, data_root, tmp_p
     with pytest.raises(ValueError, match="both results"):
         reports.sales_report_job(spark, f"{folder}/products.parquet", f"{folder}/product_units.parquet", out, out + "/")
     assert not os.path.exists(out)
+
+
+def test_days_of_unlisted_products_count_once(spark):
+    listed = spark.createDataFrame([("a", "A", "x"), (None, "N", "x")], "product_id string, name string, category string")
+    first, second = dt.date(2021, 1, 1), dt.date(2021, 1, 2)
+    rows = [("a", first, 1), ("b", first, 1), ("b", first, 1), ("b", second, None), ("c", first, 0), (None, first, 5)]
+    units = spark.createDataFrame(rows, "product_id string, sale_date date, units int")
+    found = {r.product_id: r.n_days for r in products.unlisted_product_days(listed, units).collect()}
+    assert found == {"b": 2, "c": 1}
+
+
+def test_a_station_that_lists_itself_is_its_own_neighbour(spark):
+    day = dt.date(2024, 3, 1)
+    readings = spark.createDataFrame([(1, day, 1, 0, 0, 0), (2, day, 2, 0, 0, 0)], STATION_READINGS)
+    lists = spark.createDataFrame([(1, [1, 2]), (1, [2, None]), (2, None)], STATION_NEIGHBORS)
+    found = stations.station_neighbor_pressure(readings, lists).collect()
+    assert [(r.station_id, r.hour, r.n_neighbors, r.n_full_neighbors) for r in found] == [(1, 1, 3, 1)]

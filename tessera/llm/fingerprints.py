@@ -50,14 +50,16 @@ def as_text(fingerprint: str) -> Column:
     return F.expr(f"array_join(transform({fingerprint}, x -> right(lpad(hex(x), 8, '0'), 8)), '')")
 
 
-def with_next(docs: DataFrame, columns: list[str], ranges: int = 200) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger ``doc_id``; the last row takes the first's.
 
-    Ids are cut into ``ranges`` of about equal size, each a window of its own.
+    Ids are cut into ``ranges`` of about equal size, each a window of its own;
+    by default as many as the session has shuffle partitions, at least 200.
     A range also gets the first row of the one after it, which is dropped
     again. Rows without an id come first; rows with equal ids follow each
     other in the order of the columns.
     """
+    ranges = ranges or max(200, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     fractions = [k / ranges for k in range(1, ranges)]
     least, cuts = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", fractions, 10 * ranges)).first()
     cuts = sorted({least, *cuts}) if least is not None else []

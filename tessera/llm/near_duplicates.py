@@ -19,6 +19,10 @@ PICKED = 3
 SMALL_BUCKET = 24
 # Hashing texts takes about fifteen times their memory.
 TEXT_AT_ONCE = 4 << 20
+# Runs held by one side of a block of comparisons; each text counts as TEXT_LOAD more.
+BLOCK_LOAD = 2_000_000
+TEXT_LOAD = 4_000
+COLUMNS_AT_ONCE = 4096
 
 
 def number_repeats(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -136,6 +140,87 @@ def _run_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return id_and_text(docs).join(wanted, "doc_id", "left_semi").mapInArrow(listed, "doc_id long, runs binary")
 
 
+def common_runs(lists: list[np.ndarray], opened: np.ndarray) -> np.ndarray:
+    """How many runs each ``opened`` text shares with each other one, in any order."""
+    starts = np.concatenate([[0], np.cumsum([len(runs) for runs in lists])])
+    _, code = np.unique(number_repeats(np.concatenate(lists).astype(np.uint64), starts), return_inverse=True)
+    owner = np.repeat(np.arange(len(lists)), np.diff(starts))
+    left = opened[owner]
+    both = np.isin(np.arange(code.max() + 1), code[left]) & np.isin(np.arange(code.max() + 1), code[~left])
+    row = np.where(opened, np.cumsum(opened), np.cumsum(~opened)) - 1
+    shared = both[code]
+    column, owner, left = (np.cumsum(both) - 1)[code[shared]], owner[shared], left[shared]
+    order = np.argsort(column, kind="stable")
+    column, place, left = column[order], row[owner[order]], left[order]
+    common = np.zeros((opened.sum(), (~opened).sum()), np.float32)
+    for first in range(0, int(both.sum()), COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS_AT_ONCE]))
+        sides = []
+        for side, count in zip((left[part], ~left[part]), common.shape, strict=True):
+            has = np.zeros((count, COLUMNS_AT_ONCE), np.float32)
+            has[place[part][side], column[part][side] - first] = 1
+            sides.append(has)
+        common += sides[0] @ sides[1].T
+    return common
+
+
+def joining_links(ids: list[int], parts: list[int], lists: list[np.ndarray], opened: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links between ``opened`` texts and the others that join different ``parts``.
+
+    Texts can't be more alike in order than in any order, so only pairs with
+    enough common runs are aligned, and only while their parts are apart.
+    """
+    rows, columns = np.flatnonzero(opened), np.flatnonzero(~opened)
+    if not len(rows) or not len(columns):
+        return []
+    sizes, part = np.array([len(runs) for runs in lists], float), np.array(parts)
+    common = common_runs(lists, opened).astype(float)
+    likeness = common / (sizes[rows][:, None] + sizes[columns] - common)
+    x, y = np.nonzero((likeness >= least) & (part[rows][:, None] != part[columns]))
+    order = np.argsort(-likeness[x, y], kind="stable")
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while node in above:
+            above[node] = node = above.get(above[node], above[node])
+        return node
+
+    links = []
+    for i, j in zip(rows[x[order]].tolist(), columns[y[order]].tolist(), strict=True):
+        one, other = top(parts[i]), top(parts[j])
+        if one != other and aligned_similarity(lists[i], lists[j], least):
+            above[one] = other
+            links.append((ids[i], ids[j]))
+    return links
+
+
+def _links_across(members: DataFrame, linked: DataFrame, runs: DataFrame, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that join texts of one bucket which ``linked`` leaves in different classes.
+
+    In each bucket the texts outside its largest class are compared with all
+    texts. Both sides are dealt into blocks, and each pair of blocks is a
+    group of its own.
+    """
+    own = members.join(linked.toDF("doc_id", "part"), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    loads = own.groupBy("bucket", "part").agg(F.sum(F.col("runs") + TEXT_LOAD).alias("load"))
+    sizes = loads.groupBy("bucket").agg(F.max(F.struct("load", "part")).alias("main"), F.sum("load").alias("load")).where("load > main.load")
+    blocks = sizes.select(
+        "bucket", F.col("main.part").alias("main"), F.ceil(F.col("load") / BLOCK_LOAD).alias("n_all"), F.ceil((F.col("load") - F.col("main.load")) / BLOCK_LOAD).alias("n_open")
+    )
+    as_any = "transform(sequence(0, n_open - 1), k -> struct(k AS x, pmod(xxhash64(doc_id), n_all) AS y, false AS opened))"
+    as_open = "transform(sequence(0, n_all - 1), k -> struct(pmod(xxhash64(doc_id), n_open) AS x, k AS y, true AS opened))"
+    dealt = own.join(blocks, "bucket").select("bucket", "doc_id", "part", F.explode(F.expr(f"if(part = main, {as_any}, concat({as_any}, {as_open}))")).alias("block"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(r, np.uint32) for r in group["runs"].to_pylist()]
+        opened = group["opened"].to_numpy()
+        links = joining_links(group["doc_id"].to_pylist(), group["part"].to_pylist(), lists, opened, least)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    full = dealt.select("bucket", "doc_id", "part", "block.*").join(runs, "doc_id")
+    return full.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the documents it is linked to.
 
@@ -146,42 +231,34 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     come back as one, without a class. Other columns are ignored.
 
     Equal texts are first reduced to one. Each text then falls into one bucket
-    per table. In a bucket all texts are aligned with a leader; those that do
-    not match it stay open. Open texts of small buckets are compared pair by
-    pair, and large buckets are split by the value of a further table, which
-    alike texts share as well, until none is open.
+    per table. Texts of small buckets are compared pair by pair. In large
+    buckets all texts are first aligned with a leader, which joins most alike
+    ones; texts that are still in different classes are then compared with
+    each other, so no two texts of a bucket stay apart unless they differ.
     """
     known = saved(sketches(docs), "sketches")
     texts = known.where("doc_id IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first"), F.min("runs").alias("runs"), F.min("tables").alias("tables"))
     texts = saved(texts, "texts")
-    members = texts.select(F.col("first").alias("doc_id"), "runs", "tables", F.posexplode("tables").alias("table", "value"))
-    bucket = members.withColumn("bucket", F.xxhash64("table", "value"))
-    shared = bucket.groupBy("bucket").count().where("count > 1").select("bucket")
-    opened = saved(bucket.join(shared, "bucket").select("bucket", "doc_id", "runs", "tables", "table"), "buckets")
-    runs = saved(_run_lists(docs, opened.select("doc_id").distinct()), "runs")
-    links, step = None, 0
-    while not opened.isEmpty():
-        step += 1
-        sizes = opened.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id", "runs")).alias("leader"))
-        sized = opened.join(sizes.where("size > 1"), "bucket")
-        led = sized.where(F.col("size") > SMALL_BUCKET).select("bucket", "doc_id", "runs", "tables", "table", F.col("leader.doc_id").alias("leader"), F.col("leader.runs").alias("leader_runs"))
-        small = sized.where(F.col("size") <= SMALL_BUCKET).select("bucket", "doc_id", "runs")
-        every = small.join(small.toDF("bucket", "other", "other_runs"), "bucket").where("doc_id < other")
-        near = F.least("runs", "other_runs") >= least * F.greatest("runs", "other_runs")
-        pairs = every.where(near).select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
-        to_leader = led.toDF("bucket", "doc_id", "runs", "tables", "table", "other", "other_runs").where("doc_id <> other").where(near)
-        pairs = pairs.unionByName(to_leader.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))).distinct()
-        found = saved(_verified(pairs, runs, least), "links")
-        links = found if links is None else links.unionByName(found)
-        # Texts that match their leader are settled; the rest goes on in buckets of a further table.
-        is_linked = (F.least("doc_id", "leader") == F.col("a")) & (F.greatest("doc_id", "leader") == F.col("b"))
-        rest = led.where("doc_id <> leader").join(found, is_linked, "left_anti")
-        value = F.element_at("tables", (F.pmod(F.col("table") + step, F.lit(TABLES)) + 1).cast("int"))
-        opened = saved(rest.select(F.xxhash64("bucket", value).alias("bucket"), "doc_id", "runs", "tables", "table"), "buckets")
+    bucket = texts.select(F.col("first").alias("doc_id"), "runs", F.posexplode("tables").alias("table", "value"))
+    bucket = bucket.select(F.xxhash64("table", "value").alias("bucket"), "doc_id", "runs")
+    leader = F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id", "runs")).alias("leader")
+    sizes = bucket.groupBy("bucket").agg(F.count("*").alias("size"), leader).where("size > 1")
+    sizes = sizes.select("bucket", "size", F.col("leader.doc_id").alias("leader"), F.col("leader.runs").alias("leader_runs"))
+    members = saved(bucket.join(sizes, "bucket"), "buckets")
+    runs = saved(_run_lists(docs, members.select("doc_id").distinct()), "runs")
+    small = members.where(F.col("size") <= SMALL_BUCKET).select("bucket", "doc_id", "runs")
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    every = small.join(small.toDF("bucket", "other", "other_runs"), "bucket").where("doc_id < other").drop("bucket")
+    to_leader = large.where("doc_id <> leader").select("doc_id", "runs", "leader", "leader_runs").toDF("doc_id", "runs", "other", "other_runs")
+    near = F.least("runs", "other_runs") >= least * F.greatest("runs", "other_runs")
+    pairs = every.unionByName(to_leader).where(near)
+    pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    classes = saved(components(_verified(pairs, runs, least)), "classes")
+    more = saved(_links_across(large.select("bucket", "doc_id", "runs"), classes, runs, least), "links")
+    if not more.isEmpty():
+        classes = components(classes.toDF("a", "b").unionByName(more))
     first = known.select("doc_id", "same").distinct().join(texts.select("same", "first"), "same", "left")
-    if links is None:
-        return first.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("class_id"))
-    classes = components(links).toDF("first", "component")
+    classes = classes.toDF("first", "component")
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first"))
     return first.join(classes, "first", "left").select("doc_id", class_id.alias("class_id")).distinct()
 

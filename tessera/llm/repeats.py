@@ -1,9 +1,10 @@
 """Removing passages that an earlier document already has.
 
-Suffixes of the word sequence are dealt into groups by a prefix of variable
-length, which ends at the suffix's smallest five-word run. A group's suffixes
-are sorted into their suffix tree; those that meet in a node at least as deep
-as a passage is long start the same passage.
+Suffixes of the word sequence are dealt into groups by the smallest five-word
+run of the passage they start with. A group's suffixes are sorted into their
+suffix tree; those that meet in a node at least as deep as a passage is long
+start the same passage. Groups too large for one task are dealt further, by the
+whole passage, and reduced to its first document before they are shuffled.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 from tessera.llm._text import by_bytes, hash_runs, hash_words, id_and_text, saved, split_words
 
 RUN = 5
-# Suffixes sorted at a time; a group with more of them is sorted as a whole.
+# Suffixes sorted at a time, each of which takes about 400 bytes.
 SUFFIXES_AT_ONCE = 200_000
+# Groups with more suffixes are dealt by whole passages.
+GROUP_LIMIT = 50_000
+# Text cut into single passages at a time, which take several times its memory.
+TEXT_AT_ONCE = 4 << 20
 
 
 def stretches(hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -49,14 +54,30 @@ def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(docs: DataFrame, size: int) -> DataFrame:
-    """The groups that each document has suffixes in."""
+    """The groups that each document has suffixes in, and how many."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            text, _, _, key = stretches(*_hashed(batch["text"]), size)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text)), pa.array(key.view(np.int64))], ["doc_id", "key"])
+            text, _, count, key = stretches(*_hashed(batch["text"]), size)
+            if not len(text):
+                continue
+            order = np.lexsort((key, text))
+            text, count, key = text[order], count[order], key[order]
+            new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])]))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(text[new])), pa.array(key[new].view(np.int64)), pa.array(np.add.reduceat(count, new), pa.int32())],
+                ["doc_id", "key", "suffixes"],
+            )
+
+    return docs.mapInArrow(find, "doc_id long, key long, suffixes int")
+
 
-    return docs.mapInArrow(find, "doc_id long, key long")
+def _listed(batch: pa.RecordBatch, hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The stretches whose group is in their document's ``keys``."""
+    text, at, count, key = stretches(hashes, starts, size)
+    wanted = pc.list_parent_indices(batch["keys"]).to_numpy().astype(np.uint64), batch["keys"].flatten().to_numpy().view(np.uint64)
+    listed = np.isin(key ^ text.astype(np.uint64), wanted[0] ^ wanted[1])
+    return text[listed], at[listed], count[listed], key[listed]
 
 
 def _suffixes(docs: DataFrame, size: int) -> DataFrame:
@@ -65,10 +86,7 @@ def _suffixes(docs: DataFrame, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             hashes, starts = _hashed(batch["text"])
-            text, at, count, key = stretches(hashes, starts, size)
-            wanted = pc.list_parent_indices(batch["keys"]).to_numpy().astype(np.uint64), batch["keys"].flatten().to_numpy().view(np.uint64)
-            listed = np.isin(key ^ text.astype(np.uint64), wanted[0] ^ wanted[1])
-            text, at, count, key = text[listed], at[listed], count[listed], key[listed]
+            text, at, count, key = _listed(batch, hashes, starts, size)
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             words = [short[a : a + n + size - 1].tobytes() for a, n in zip(at, count, strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -79,6 +97,26 @@ def _suffixes(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(cut, "key long, doc_id long, start long, words binary")
 
 
+def _passages(docs: DataFrame, size: int) -> DataFrame:
+    """Each passage of ``docs`` in the groups listed in ``keys``, as a hash."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, TEXT_AT_ONCE):
+            hashes, starts = _hashed(batch["text"])
+            text, at, count, key = _listed(batch, hashes, starts, size)
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            at, text = np.repeat(at, count) + nth, np.repeat(text, count)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(key, count).view(np.int64)), pa.array(hash_runs(hashes, size)[at].view(np.int64)),
+                    batch["doc_id"].take(pa.array(text)), pa.array(at - starts[text]),
+                ],
+                ["key", "passage", "doc_id", "start"],
+            )
+
+    return docs.mapInArrow(cut, "key long, passage long, doc_id long, start long")
+
+
 def _repeated(batch: pa.Table, size: int) -> pa.RecordBatch:
     """Passages of whole groups that also start in a document with a smaller id, as ranges of starts."""
     doc_id, start = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
@@ -115,9 +153,13 @@ def repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     earlier than each other.
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
-    keys = saved(_keys(texts, size).distinct(), "keys")
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    wanted = keys.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    keys = saved(_keys(texts, size), "keys")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("suffixes").alias("suffixes")).where("low < high")
+    large = shared.where(F.col("suffixes") > GROUP_LIMIT).select("key")
+    shared = shared.where(F.col("suffixes") <= GROUP_LIMIT).select("key")
+
+    def with_keys(chosen: DataFrame) -> DataFrame:
+        return texts.join(keys.join(chosen, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -136,8 +178,16 @@ def repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
         if held:
             yield _repeated(pa.Table.from_batches(held), size)
 
-    groups = _suffixes(texts.join(wanted, "doc_id"), size).repartition("key").sortWithinPartitions("key")
-    return groups.mapInArrow(compare, "doc_id long, start long, length long")
+    groups = _suffixes(with_keys(shared), size).repartition("key").sortWithinPartitions("key")
+    found = groups.mapInArrow(compare, "doc_id long, start long, length long")
+    large = saved(large, "large")
+    if large.isEmpty():
+        return found
+    passages = _passages(with_keys(large), size)
+    first = passages.groupBy("key", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    first = saved(first, "first")
+    later = passages.join(first, ["key", "passage"]).where("doc_id > first")
+    return found.unionByName(later.select("doc_id", "start", F.lit(size).cast("long").alias("length")))
 
 
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:

@@ -17,14 +17,14 @@ from tessera.llm._text import by_bytes, id_and_text
 
 KINDS = ("assign", "access", "hex", "token", "key")
 # Texts without any of these hold no secret.
-ANY_CANDIDATE = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}|[A-Za-z0-9+/_-]{32}|[0-9A-F]{32}"
+ANY_CANDIDATE = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}|[A-Za-z0-9+/_-]{32}|[0-9A-F]{32}|[A-Za-z0-9_-]{8}\.[A-Za-z0-9_-]{2,}\."
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-# Base64, also broken into lines of the same block.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Base64, also broken into lines of the same block, up to a closing armour line.
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
 _HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Fa-f])")
 _SSH_KEY = re.compile(rb"(?:ssh-|ecdsa-sha2-|sk-)[a-z0-9@.-]+")
 
@@ -94,13 +94,56 @@ def is_key(data: bytes) -> bool:
     return is_der_key(data) or is_ssh_key(data)
 
 
+def key_lengths(encoded: str, at: int) -> list[int]:
+    """The numbers of bytes that a key starting at ``at`` may have by its own length fields."""
+    head = _decoded(encoded[at : at + 8])
+    if len(head) == 6 and head[0] == 0x30:
+        size = head[1] & 0x7F if head[1] & 0x80 else 0
+        return [2 + size + int.from_bytes(head[2 : 2 + size], "big") if size else 2 + head[1]] if size <= 4 else []
+    first = _decoded(encoded[at : at + 64])
+    private = first.startswith(b"openssh-key-v1\0")
+    if not private and not _SSH_KEY.match(first[4:]):
+        return []
+    rest = encoded[at:]
+    data, ends = _decoded(rest[: len(rest) - (len(rest) % 4 == 1)]), []
+    end = 15 if private else 0
+    while end + 4 <= len(data):
+        # The fourth field of a private key is a bare count.
+        start, end = end + 4, end + 4 + (0 if private and len(ends) == 3 else int.from_bytes(data[end : end + 4], "big"))
+        if ends and not private and _SSH_KEY.fullmatch(data[start:end]):
+            break  # The next key of a list.
+        ends.append(end)
+    return [n for n in ends[5 if private else 1 :] if n <= len(data)]
+
+
+def keys_in_block(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Keys in lines of base64: the whole block, or else those that fill some of its lines."""
+    if is_der_key(_decoded(text[start:end])):
+        return [(start, end)]
+    lines = [(start + m.start(), start + m.end()) for m in re.finditer("[^\r\n]+", text[start:end])]
+    encoded = "".join(text[a:b] for a, b in lines).rstrip("=")
+    begins = [0]
+    for a, b in lines:
+        begins.append(min(begins[-1] + b - a, len(encoded)))
+    line_at, found, line = {n: k for k, n in enumerate(begins)}, [], 0
+    while line < len(lines):
+        at = begins[line]
+        ends = [at - (-4 * n // 3) for n in key_lengths(encoded, at)]
+        after = max((line_at[e] for e in ends if e in line_at and is_key(_decoded(encoded[at:e]))), default=line)
+        if after > line:
+            found.append((lines[line][0], lines[after - 1][1]))
+        line = max(after, line + 1)
+    # A private key whose fields are cut short still shows by its first words.
+    return found or ([(start, end)] if is_key(_decoded(text[start:end])) else [])
+
+
 def find_in(text: str) -> list[tuple[str, int, int, bool]]:
     """Secrets of one text as kind, start, end and whether decoding confirmed them."""
     spans = [("assign", *m.span(), False) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [("access", *m.span(), False) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [("hex", *m.span(), False) for m in _HEX.finditer(text)]
     spans += [("token", *m.span(), True) for m in _SIGNED.finditer(text) if is_signed_header(m[0].partition(".")[0])]
-    spans += [("key", *m.span(), True) for m in _ENCODED.finditer(text) if is_key(_decoded(m[0]))]
+    spans += [("key", *span, True) for m in _ENCODED.finditer(text) for span in keys_in_block(text, *m.span())]
     spans += [("key", *m.span(), True) for m in _HEX_ANY.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

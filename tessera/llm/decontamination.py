@@ -59,10 +59,16 @@ class Benchmark(NamedTuple):
     run_offsets: np.ndarray
     blocks: list[tuple[np.ndarray, np.ndarray]]
     weights: dict[int, float]
+    rare: float
     counts: list[Counter]
 
     @classmethod
-    def build(cls, ids: list, texts: list[str]) -> Benchmark:
+    def build(cls, ids: list, texts: list[str], total: int | None = None, spread: dict[int, int] | None = None) -> Benchmark:
+        """Index items that may be part of a benchmark of ``total`` ones.
+
+        ``spread`` has the number of items of the whole benchmark with each run
+        that more than one has.
+        """
         hashes, starts = _spoken(pa.array(texts, pa.string()))
         lengths = np.diff(starts)
         runs, first = shingles(hashes, starts, RUN)
@@ -75,10 +81,11 @@ class Benchmark(NamedTuple):
             by_value = np.argsort(values, kind="stable")
             blocks.append((values[by_value], by_value))
         counts = [Counter(runs[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)]
-        spread = Counter(run for c in counts for run in c)
-        weights = {run: 1 + math.log(len(ids) / n) for run, n in spread.items()}
+        total = total or len(ids)
+        spread = Counter(run for c in counts for run in c) if spread is None else spread
+        weights = {run: 1 + math.log(total / n) for run, n in spread.items() if n > 1}
         offsets = np.arange(len(runs)) - first[owner]
-        return cls(ids, lengths, prints, runs[order], owner[order], offsets[order], blocks, weights, counts)
+        return cls(ids, lengths, prints, runs[order], owner[order], offsets[order], blocks, weights, 1 + math.log(max(total, 1)), counts)
 
     def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of fingerprint and item within the radius; none is missed."""
@@ -93,9 +100,9 @@ class Benchmark(NamedTuple):
 
     def similarity(self, item: int, runs: Counter) -> float:
         """Weighted Jaccard similarity of an item and a window; runs that few items have weigh more."""
-        own, rare = self.counts[item], 1 + math.log(len(self.ids))
-        common = sum(min(n, runs[run]) * self.weights[run] for run, n in own.items() if run in runs)
-        both = sum(n * self.weights[run] for run, n in own.items()) + sum(n * self.weights.get(run, rare) for run, n in runs.items())
+        own, weights, rare = self.counts[item], self.weights, self.rare
+        common = sum(min(n, runs[run]) * weights.get(run, rare) for run, n in own.items() if run in runs)
+        both = sum(n * weights.get(run, rare) for counts in (own, runs) for run, n in counts.items())
         return common / (both - common)
 
 
@@ -139,14 +146,33 @@ def _search(index: Benchmark, texts: pa.Array, least: float) -> list[tuple[int,
     return [(*key, *found) for key, found in best.items()]
 
 
+def _spread(items: DataFrame) -> dict[int, int]:
+    """In how many items each run occurs, for runs that more than one has."""
+
+    def distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            runs, first = shingles(*_spoken(batch["text"]), RUN)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            order = np.lexsort((runs, owner))
+            runs, owner = runs[order], owner[order]
+            new = np.ones(len(runs), bool)
+            new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(runs[new].view(np.int64))], ["run"])
+
+    counts = items.select("text").mapInArrow(distinct_runs, "run long").groupBy("run").count().where("count > 1").toPandas()
+    return dict(zip(counts["run"].to_numpy(np.int64).view(np.uint64).tolist(), counts["count"].tolist(), strict=True))
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
     """Broadcast indexes of the items, at most about ``ITEMS_AT_ONCE`` in each."""
     items = benchmark.select("item_id", "text").where(F.col("text").rlike("[^\\s\\p{Punct}]")).distinct()
-    passes = -(-items.count() // ITEMS_AT_ONCE)
+    total = items.count()
+    passes = -(-total // ITEMS_AT_ONCE)
+    spread = _spread(items) if passes > 1 else None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
         if len(part):
-            yield benchmark.sparkSession.sparkContext.broadcast(Benchmark.build(part["item_id"].tolist(), part["text"].tolist()))
+            yield benchmark.sparkSession.sparkContext.broadcast(Benchmark.build(part["item_id"].tolist(), part["text"].tolist(), total, spread))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:

@@ -60,9 +60,12 @@ class OpenWindows:
         return self.windows[room].pop(), room
 
 
-def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Window and offset of each length, longest first, and the number of windows."""
-    tree, used = OpenWindows(size), 0
+def best_fit(lengths: np.ndarray, size: int, tree: OpenWindows | None = None, used: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
+    """Window and offset of each length, longest first, and the number of windows.
+
+    ``tree`` has the windows left open among the ``used`` ones of earlier calls.
+    """
+    tree = tree or OpenWindows(size)
     window, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     for i in np.argsort(-lengths, kind="stable"):
         length = int(lengths[i])
@@ -120,8 +123,8 @@ def pack(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 1) ->
     """Cut documents into pieces and place them in sequences of at most ``size`` tokens.
 
     Every text is followed by ``end_id``. Documents longer than a sequence are
-    first cut into full ones; what is left goes, longest first, into the open
-    sequence with the least room that still fits it. A task packs the
+    first cut into full ones; what is left goes, longest first in each batch of
+    documents, into the open sequence with the least room that still fits it. A task packs the
     documents it reads, so nothing is shuffled and only the last sequences of
     each task have room left.
 
@@ -134,6 +137,7 @@ def pack(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 1) ->
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks_file)
         sequence = TaskContext.get().partitionId() << 40
+        tree, used = OpenWindows(size), 0
         for batch in by_bytes(batches):
             ids, starts = encoder.encode(batch["text"])
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
@@ -144,7 +148,7 @@ def pack(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 1) ->
             owner = np.repeat(np.arange(len(tokens)), count)
             start = (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)) * size
             length = np.minimum(tokens[owner] - start, size)
-            window, offset, used = best_fit(length, size)
+            window, offset, used = best_fit(length, size, tree, used)
             begin = starts[owner] + start
             raw = [ids[a:b].tobytes() for a, b in zip(begin, begin + length, strict=True)]
             columns = [batch["doc_id"].take(pa.array(owner)), start, length, pa.array(raw, pa.binary()), tokens[owner], sequence + window, offset]
@@ -152,7 +156,6 @@ def pack(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 1) ->
                 [c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
-            sequence += used
 
     return id_and_text(docs).mapInArrow(place, PIECES)
 

@@ -19,11 +19,10 @@ from pyspark.sql.types import ArrayType
 def first_copy(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key for tables whose rows equal in ``keys`` are exact copies.
 
-    ``keys`` starts with the id that later steps group by. Rows are dealt by it
-    alone, so those steps need no further shuffle; an id has at most one row
-    per day or instant, which bounds what a task receives.
+    Rows are dealt by the whole key, so an id that many rows share, or that
+    they lack, is spread over tasks, and later steps group partial results.
     """
-    return df.repartition(keys[0]).dropDuplicates(list(keys))
+    return df.dropDuplicates(list(keys))
 
 
 def compare_periods(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import double_text
+from tessera.operators.aggregates import first_copy
 from tessera.operators.windows import sliding_windows
 from tessera.plans import datacenters, energy, products, purchases, reports, series, stations
 from tessera.sources.schemas import STATION_NEIGHBORS, STATION_READINGS
@@ -102,3 +103,13 @@ def test_a_station_that_lists_itself_is_its_own_neighbour(spark):
     lists = spark.createDataFrame([(1, [1, 2]), (1, [2, None]), (2, None)], STATION_NEIGHBORS)
     found = stations.station_neighbor_pressure(readings, lists).collect()
     assert [(r.station_id, r.hour, r.n_neighbors, r.n_full_neighbors) for r in found] == [(1, 1, 3, 1)]
+
+
+def test_copies_of_one_id_are_removed_in_many_tasks(spark):
+    rows = spark.range(2000).selectExpr("CAST(NULL AS long) AS id", "id % 500 AS day")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = first_copy(rows, ["id", "day"]).select(F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(kept) == 500 and len({r.task for r in kept}) > 1

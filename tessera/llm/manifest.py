@@ -117,7 +117,8 @@ def proofs(leaves: DataFrame) -> DataFrame:
     """
     rows = leaves.drop("path", "subroot", "root")
     nodes = rows.select(F.col("lang").alias("tree"), "doc_id", F.col("leaf").alias("digest"), F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("item"))
-    by_language = _levels(_ranked(nodes, "doc_id", "digest"))
+    # Saved first, as the sort reads its input twice and the digests took whole texts.
+    by_language = _levels(_ranked(saved(nodes, "leaves"), "doc_id", "digest"))
     subroots = _tops(by_language).select(F.lit(0).alias("tree"), F.col("tree").alias("lang"), "digest", F.struct("*").alias("item"))
     joined = _levels(_ranked(subroots, "lang"))
     no_path = F.array().cast("array<struct<left: string, right: string>>")

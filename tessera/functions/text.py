@@ -24,7 +24,7 @@ def double_text(col: Column) -> Column:
     rest = F.substring(digits, exponent + 2, F.length(digits))
     large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    return F.when(exponent.isNull(), plain).when(exponent < 0, small).otherwise(large)
+    return F.when(~plain.contains("E"), plain).when(exponent < 0, small).otherwise(large)
 
 
 def value_text(col: Column, dtype: DataType) -> Column:

@@ -73,7 +73,7 @@ def heavy_cities_per_country(
     return count_with_zeros(houses, cities, ["country"], "n_cities")
 
 
-def countries_with_large_cities(houses: DataFrame, avg_over: float = 10000) -> DataFrame:
+def countries_with_large_cities(houses: DataFrame, avg_over: float = 3) -> DataFrame:
     """Countries whose mean number of houses per (country, city) exceeds ``avg_over``."""
     return avg_group_size(houses, ["country"], ["city"], "avg_houses").where(
         F.col("avg_houses") > avg_over
@@ -279,7 +279,7 @@ FROM (SELECT DISTINCT country FROM houses) d LEFT JOIN c ON c.country = d.countr
 COUNTRIES_WITH_LARGE_CITIES_SQL = """
 SELECT country, avg(n) AS avg_houses
 FROM (SELECT country, city, count(*) AS n FROM houses GROUP BY country, city)
-GROUP BY country HAVING avg(n) > 10000
+GROUP BY country HAVING avg(n) > 3
 """
 
 HOUSES_RISING_QUARTERS_SQL = f"""

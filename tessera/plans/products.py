@@ -21,7 +21,7 @@ from tessera.sources.tables import load
 DAY_KEY = ["product_id", "sale_date"]
 
 
-def _daily(units: DataFrame, years: list[int] | None = None) -> DataFrame:
+def daily_units(units: DataFrame, years: list[int] | None = None) -> DataFrame:
     """One row per product and day, restricted to ``years`` before the shuffle."""
     rows = units if years is None else units.where(in_years("sale_date", years))
     return first_copy(rows, DAY_KEY).select(
@@ -32,7 +32,7 @@ def _daily(units: DataFrame, years: list[int] | None = None) -> DataFrame:
 def yearly_units(units: DataFrame) -> DataFrame:
     """Units per (product_id, year) over the years in which the product has rows."""
     return (
-        _daily(units)
+        daily_units(units)
         .groupBy("product_id", F.year("sale_date").alias("year"))
         .agg(F.sum("units").alias("units"))
     )
@@ -46,7 +46,7 @@ def largest_categories(products: DataFrame) -> DataFrame:
 
 def products_sales_decreased(units: DataFrame, base: int = 2019, target: int = 2021) -> DataFrame:
     """Products with strictly fewer units in ``target`` than in ``base``; a missing year is 0."""
-    daily = _daily(units, [base, target])
+    daily = daily_units(units, [base, target])
     sums = compare_periods(daily, ["product_id"], F.year("sale_date"), base, target, F.col("units"))
     return sums.where(F.col("target") < F.col("base")).select("product_id")
 
@@ -59,7 +59,7 @@ def best_sellers_per_year(units: DataFrame) -> DataFrame:
 def products_unsold_in_year(products: DataFrame, units: DataFrame, year: int = 2021) -> DataFrame:
     """Listed products whose units over ``year`` total 0 (no, zero or only null units)."""
     sold = (
-        _daily(units, [year])
+        daily_units(units, [year])
         .groupBy("product_id")
         .agg(F.sum("units").alias("total"))
         .where(F.col("total") != 0)
@@ -78,7 +78,7 @@ def category_units_bands(
     products: DataFrame, units: DataFrame, low_below: int = 1000, high_above: int = 10000
 ) -> DataFrame:
     """Per category, products with lifetime units below, between and above the bounds."""
-    totals = _daily(units).groupBy("product_id").agg(F.sum("units").alias("total"))
+    totals = daily_units(units).groupBy("product_id").agg(F.sum("units").alias("total"))
     listed = products.where(F.col("category").isNotNull()).select("product_id", "category")
     joined = listed.join(totals, "product_id", "left").withColumn(
         "total", F.coalesce(F.col("total"), F.lit(0))
@@ -100,7 +100,7 @@ def unlisted_product_days(products: DataFrame, units: DataFrame) -> DataFrame:
     Shows which ids the list should gain, or which records carry a wrong id.
     Records without a product id are left out.
     """
-    days = _daily(units.where(F.col("product_id").isNotNull())).select("product_id")
+    days = daily_units(units.where(F.col("product_id").isNotNull())).select("product_id")
     unlisted = left_anti_rows(days, products.select("product_id"))
     return unlisted.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_days"))
 

@@ -1,9 +1,9 @@
-"""Whole batch jobs: read inputs, run two queries, write each result as text.
+"""Whole batch jobs: read inputs, run one or two queries, write each result as text.
 
-Each job takes its input paths and two output folders. Both folders are
-checked before anything runs, and the job fails without writing if either
-already exists. The returned DataFrame is the written lines read back, tagged
-with the folder they went to (``output`` 1 or 2).
+Each job takes its input paths and an output folder per result. The folders
+are checked before anything runs, and the job fails without writing if one
+already exists. Jobs with two results return the written lines read back,
+tagged with the folder they went to (``output`` 1 or 2).
 
 Run from the command line as::
 
@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import energy, products, purchases, recruitment
-from tessera.session import path_exists
+from tessera.plans import energy, products, purchases, recruitment, revenue
+from tessera.session import fresh_folder, path_exists
 from tessera.sources.tables import check_parquet_schema, read_table
 from tessera.sources.text import read_lines, read_text_table, write_lines
 
@@ -139,8 +139,36 @@ def energy_report_job(
     )
 
 
+def sales_revenue_job(
+    spark: SparkSession,
+    products_path: str,
+    prices_path: str,
+    units_path: str,
+    out: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Revenue per category and year, at the prices valid on each day, as text lines into ``out``.
+
+    The rows are computed once: they are stored under the session's checkpoint
+    folder, and both the lines and the returned table come from there.
+    """
+    if path_exists(spark, out):
+        raise FileExistsError(f"output folder already exists: {out}")
+    rows = revenue.sales_revenue(
+        read_input(spark, products_path, "products", fmt),
+        read_input(spark, prices_path, "prices", fmt),
+        read_input(spark, units_path, "product_units", fmt),
+    )
+    stored = fresh_folder(spark, "sales-revenue")
+    rows.write.parquet(stored)
+    result = spark.read.schema(rows.schema).parquet(stored)
+    write_lines(result, out)
+    return result
+
+
 JOBS = {
     "sales": sales_report_job,
+    "revenue": sales_revenue_job,
     "recruitment": recruitment_report_job,
     "purchases": purchases_report_job,
     "energy": energy_report_job,
@@ -149,7 +177,7 @@ JOBS = {
 
 def main(argv: Sequence[str]) -> int:
     if not argv or argv[0] not in JOBS:
-        print(f"usage: python -m tessera.plans.reports {{{'|'.join(JOBS)}}} INPUT... OUT1 OUT2")
+        print(f"usage: python -m tessera.plans.reports {{{'|'.join(JOBS)}}} INPUT... OUT...")
         return 2
     spark = SparkSession.builder.getOrCreate()
     JOBS[argv[0]](spark, *argv[1:])

@@ -57,6 +57,14 @@ PRODUCT_UNITS = _schema(
     ("units", IntegerType()),
 )
 
+# Prices and the first and last day on which each is valid.
+PRICES = _schema(
+    ("product_id", StringType()),
+    ("start_date", DateType()),
+    ("end_date", DateType()),
+    ("price", DoubleType()),
+)
+
 JOB_POSTINGS = _schema(
     ("job_id", LongType()),
     ("title", StringType()),
@@ -112,6 +120,7 @@ TABLES: dict[str, StructType] = {
     "station_neighbors": STATION_NEIGHBORS,
     "products": PRODUCTS,
     "product_units": PRODUCT_UNITS,
+    "prices": PRICES,
     "job_postings": JOB_POSTINGS,
     "job_offers": JOB_OFFERS,
     "job_contracts": JOB_CONTRACTS,
@@ -125,6 +134,7 @@ TABLES: dict[str, StructType] = {
 # format of their date columns and the first field of an optional header line.
 TEXT_DATE_FORMAT: dict[str, str] = {
     "product_units": "yyyy/MM/dd",
+    "prices": "yyyy/MM/dd",
 }
 TEXT_HEADER_TOKEN: dict[str, str] = {
     "job_offers": "OfferID",

@@ -1,18 +1,15 @@
 """Running aggregates over tables that arrive as a stream of files.
 
-Each stream keeps its aggregate in Spark's state store and emits the groups
-a micro-batch changed (``update`` mode). Every batch is written to its own
-folder ``_batch=<id>`` of a result table, overwriting that folder, so a batch
-replayed after a restart replaces its earlier attempt instead of adding to it;
-together with the checkpoint's offsets this makes the table exactly-once. A
-reader takes, per key, the row of the newest batch.
-
-No watermark is set: late rows are never dropped. The state therefore holds
-every group ever seen; for deduplicated streams that is every reading key, so
-a cluster should run them with ``spark.sql.streaming.stateStore.providerClass``
-set to ``ROCKSDB_PROVIDER``, which keeps state on local disk instead of the
-executor heap. The provider is a cluster setting, fixed when a checkpoint is
-created, so the library does not change it.
+Each stream keeps its aggregate in Spark's state store and hands on the groups
+that a micro-batch changed (``update`` mode), which go to a result table (see
+``tessera.streaming.result_table``).
+
+No watermark is set: late rows are never dropped. The state holds one row per
+sensor, per station and day, or per day, however many readings arrive. A large
+cluster should keep it on local disk instead of the executor heap, with
+``spark.sql.streaming.stateStore.providerClass`` set to ``ROCKSDB_PROVIDER``.
+The provider is a cluster setting, fixed when a checkpoint is created, so the
+library does not change it.
 """
 
 from __future__ import annotations
@@ -23,11 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql.types import LongType, StructField, StructType
-
-from tessera.plans.stations import READING_KEY
-from tessera.session import fresh_folder, path_exists
+from tessera.session import fresh_folder
 from tessera.sources.schemas import TABLES
+from tessera.streaming.result_table import TableWriter, read_newest
 
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,56 +52,34 @@ def start_upsert_stream(
     aggregated: DataFrame,
     table: str,
     checkpoint: str,
-    available_now: bool = True,
+    keys: Sequence[str],
     processing_time: str | None = None,
+    merge_every: int = 100,
 ) -> StreamingQuery:
-    """Start writing the changed groups of ``aggregated`` batch by batch into ``table``."""
+    """Start writing the changed groups of ``aggregated``, one per ``keys``, into ``table``.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/_batch={batch_id}")
-
-    writer = (
+    With ``processing_time`` (such as ``"1 minute"``) the stream runs on; else
+    it takes all files that are there and ends.
+    """
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(TableWriter(table, keys, merge_every))
         .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
     )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
 
-def read_latest(
-    spark: SparkSession,
-    table: str,
-    schema: StructType,
-    keys: Sequence[str],
-    values: Sequence[str],
-) -> DataFrame:
-    """Current value of every key: its row from the newest batch that changed it.
-
-    ``schema`` is the schema of the streamed aggregate; giving it keeps an
-    empty table (no batch yet, or only empty batches) readable.
-    """
-    with_batch = StructType([*schema.fields, StructField("_batch", LongType())])
-    if path_exists(spark, table):
-        rows = spark.read.schema(with_batch).parquet(table)
-    else:
-        rows = spark.createDataFrame([], with_batch)
-    latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def run_available(aggregated: DataFrame, state_dir: str) -> str:
-    """Process every file available now into the table under ``state_dir``; return its path.
+def run_available(aggregated: DataFrame, state_dir: str, keys: Sequence[str], merge_every: int = 100) -> DataFrame:
+    """Process every file available now into the table under ``state_dir``; return the newest row of each key.
 
     Running again with the same ``state_dir`` continues from the checkpoint,
     consuming only files that arrived since.
     """
     table, checkpoint = f"{state_dir}/table", f"{state_dir}/checkpoint"
-    start_upsert_stream(aggregated, table, checkpoint, available_now=True).awaitTermination()
-    return table
+    start_upsert_stream(aggregated, table, checkpoint, keys, merge_every=merge_every).awaitTermination()
+    return read_newest(aggregated.sparkSession, table, aggregated.schema, keys)
 
 
 def critical_counts_stream(readings: DataFrame, limit: float = 50) -> DataFrame:
@@ -116,12 +89,17 @@ def critical_counts_stream(readings: DataFrame, limit: float = 50) -> DataFrame:
     )
 
 
-def station_share_counts_stream(readings: DataFrame, min_free: int = 3) -> DataFrame:
-    """Streaming (critical, total) reading counts per station, each reading counted once."""
-    distinct = readings.where(F.col("free_slots").isNotNull()).dropDuplicates(READING_KEY)
-    return distinct.groupBy("station_id").agg(
-        F.count_if(F.col("free_slots") < min_free).alias("critical"),
-        F.count(F.lit(1)).alias("total"),
+def station_day_counts_stream(readings: DataFrame, min_free: int = 3) -> DataFrame:
+    """Streaming (critical, total) reading counts per station and day, each reading counted once.
+
+    The state of a station's day is the set of minutes at which it was read,
+    so a repeated reading changes nothing, however late it comes.
+    """
+    minute = F.col("hour") * 60 + F.col("minute")
+    known = readings.where(F.col("free_slots").isNotNull())
+    return known.groupBy("station_id", "reading_date").agg(
+        F.size(F.collect_set(F.when(F.col("free_slots") < min_free, minute))).alias("critical"),
+        F.size(F.collect_set(minute)).alias("total"),
     )
 
 
@@ -138,9 +116,7 @@ def run_sensor_critical_ranking_stream(
     """Consume sensor_readings as a stream and return the current critical counts."""
     state_dir = state_dir or fresh_folder(spark, "sensor-critical-stream")
     source = read_stream(spark, stream_source(data_dir, "sensor_readings"), "sensor_readings", files_per_trigger)
-    counts = critical_counts_stream(source)
-    table = run_available(counts, state_dir)
-    return read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])
+    return run_available(critical_counts_stream(source), state_dir, ["sensor_id"])
 
 
 def run_station_critical_share_stream(
@@ -149,12 +125,9 @@ def run_station_critical_share_stream(
     """Consume station_readings as a stream and return stations above the critical share."""
     state_dir = state_dir or fresh_folder(spark, "station-share-stream")
     source = read_stream(spark, stream_source(data_dir, "station_readings"), "station_readings", files_per_trigger)
-    aggregated = station_share_counts_stream(source)
-    table = run_available(aggregated, state_dir)
-    counts = read_latest(spark, table, aggregated.schema, ["station_id"], ["critical", "total"])
-    return counts.select(
-        "station_id", (F.col("critical") / F.col("total")).alias("share")
-    ).where(F.col("share") > share)
+    days = run_available(station_day_counts_stream(source), state_dir, ["station_id", "reading_date"])
+    shares = days.groupBy("station_id").agg((F.sum("critical") / F.sum("total")).alias("share"))
+    return shares.where(F.col("share") > share)
 
 
 def run_daily_purchase_totals_stream(
@@ -163,9 +136,7 @@ def run_daily_purchase_totals_stream(
     """Consume purchases as a stream and return the current totals per day."""
     state_dir = state_dir or fresh_folder(spark, "daily-purchases-stream")
     source = read_stream(spark, stream_source(data_dir, "purchases"), "purchases", files_per_trigger)
-    totals = daily_totals_stream(source)
-    table = run_available(totals, state_dir)
-    return read_latest(spark, table, totals.schema, ["day"], ["n", "revenue"])
+    return run_available(daily_totals_stream(source), state_dir, ["day"])
 
 
 SENSOR_CRITICAL_COUNTS_SQL = """

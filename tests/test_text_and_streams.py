@@ -23,6 +23,7 @@ from tessera.sources.text import (
     write_lines,
 )
 from tessera.streaming import running
+from tessera.streaming.result_table import read_newest
 
 
 def write_files(folder, texts):
@@ -137,9 +138,7 @@ def test_stream_resumes_without_counting_twice(spark, data_root, tmp_path):
 
     def run_once():
         stream = running.read_stream(spark, pattern, "sensor_readings")
-        counts = running.critical_counts_stream(stream)
-        table = running.run_available(counts, state)
-        return running.read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])
+        return running.run_available(running.critical_counts_stream(stream), state, ["sensor_id"])
 
     run_once()
     run_once()
@@ -194,10 +193,9 @@ def test_stream_without_matching_rows_gives_empty_result(spark, tmp_path):
     ).write.parquet(os.path.join(src, "a"))
     stream = running.read_stream(spark, os.path.join(src, "*"), "sensor_readings")
     counts = running.critical_counts_stream(stream)
-    table = running.run_available(counts, fresh_folder(spark, "quiet-stream"))
-    assert rows_of(running.read_latest(spark, table, counts.schema, ["sensor_id"], ["n"])) == []
+    assert rows_of(running.run_available(counts, fresh_folder(spark, "quiet-stream"), ["sensor_id"])) == []
     missing = fresh_folder(spark, "never-written")
-    assert rows_of(running.read_latest(spark, missing, counts.schema, ["sensor_id"], ["n"])) == []
+    assert rows_of(read_newest(spark, missing, counts.schema, ["sensor_id"])) == []
 
 
 def test_command_line_writes_result_lines(data_root, tmp_path):

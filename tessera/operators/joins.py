@@ -81,24 +81,32 @@ def all_neighbors_match(
 ) -> DataFrame:
     """Rows meeting ``cond`` whose node has neighbours, all meeting ``cond`` at the same ``at``.
 
-    ``edges`` holds (node, neighbor) pairs. The instants at which each node meets
-    ``cond`` are joined to the edges on the neighbour, counted per (node, at) and
-    compared with the node's number of distinct neighbours; a node without
-    neighbours never qualifies. The rows themselves, repeats included, are then
-    kept with a semi join, so duplicates in the input cannot fan the count out.
+    ``edges`` holds (node, neighbor) pairs. A node without neighbours never
+    qualifies; repeated rows stay repeated.
+
+    The rows are read once. Those that meet ``cond`` become one row per node and
+    instant, which goes to the nodes that list it and, with its contents, to the
+    node itself. There the neighbours that came are counted.
     """
     at = list(at)
-    good = rows.where(cond).select(node, *at).distinct()
-    pairs = edges.select(node, neighbor).distinct()
-    degree = pairs.groupBy(node).agg(F.count(F.lit(1)).alias("_degree"))
-    met = (
-        good.withColumnRenamed(node, neighbor)
-        .join(pairs, neighbor)
-        .groupBy(node, *at)
-        .agg(F.count(F.lit(1)).alias("_met"))
+    pairs = edges.where(F.col(node).isNotNull() & F.col(neighbor).isNotNull()).select(node, neighbor).distinct()
+    listed = pairs.groupBy(node).agg(F.collect_set(neighbor).alias("_listed"))
+    watched = listed.select(
+        F.col(node).alias("_node"),
+        F.size("_listed").alias("_degree"),
+        F.explode(F.array_union("_listed", F.array(node))).alias(node),
+        "_listed",
+    ).withColumn("_is_listed", F.array_contains("_listed", F.col(node))).drop("_listed")
+    met = rows.where(cond).groupBy(node, *at).agg(F.collect_list(F.struct(*rows.columns)).alias("_rows"))
+    own = F.when(F.col("_node") == F.col(node), F.col("_rows"))
+    complete = (
+        met.join(watched, node)
+        .select("_node", *at, "_degree", "_is_listed", own.alias("_own"))
+        .groupBy("_node", *at)
+        .agg(F.max("_degree").alias("_degree"), F.count_if("_is_listed").alias("_met"), F.first("_own", ignorenulls=True).alias("_own"))
+        .where(F.col("_met") == F.col("_degree"))
     )
-    complete = met.join(degree, node).where(F.col("_met") == F.col("_degree")).select(node, *at)
-    return rows.where(cond).join(complete, [node, *at], "left_semi")
+    return complete.select(F.inline("_own"))
 
 
 def left_anti_rows(a: DataFrame, b: DataFrame) -> DataFrame:

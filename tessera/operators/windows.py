@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Steps of one range of time; readings of a key and range meet in one group.
+RANGE_STEPS = 2048
+
+
 def period_change(
     df: DataFrame, keys: Sequence[str], period: str, value: str, change: str = "change"
 ) -> DataFrame:
@@ -45,26 +49,26 @@ def sliding_windows(
 ) -> DataFrame:
     """Complete windows of ``size`` readings at exactly ts, ts+step, ... per key.
 
-    Each reading is copied to the ``size`` windows it can belong to, tagged
-    with its position, and the copies are grouped by (key, window start). No
-    window spans a partition boundary and no single task sees a whole key,
-    which matters when there is no key at all. A repeated timestamp keeps its
+    Time is cut into ranges of ``RANGE_STEPS`` steps, and each key and range is
+    a group of its own, so no task sees a whole key, which matters when there is
+    no key at all. Only the readings at the start of a range, which windows of
+    the range before reach, are copied to it. A repeated timestamp keeps its
     largest value. Only windows with every position filled are returned, with
     the values in time order as an array.
     """
     keys = list(keys)
-    offsets = F.array(*[F.lit(i) for i in range(size)])
-    copies = df.where(F.col(value).isNotNull() & F.col(ts).isNotNull()).select(
-        *keys, ts, value, F.explode(offsets).alias("_pos")
-    )
-    starts = copies.withColumn("_start", F.col(ts) - F.col("_pos") * F.lit(step))
-    slots = [F.max(F.when(F.col("_pos") == i, F.col(value))).alias(f"_v{i}") for i in range(size)]
-    grouped = starts.groupBy(*keys, "_start").agg(*slots)
+    length, reach = max(RANGE_STEPS, size) * step, (size - 1) * step
+    own = F.floor(F.col(ts) / length)
+    near_start = F.col(ts) - own * length < reach
+    ranges = F.when(near_start, F.array(own, own - 1)).otherwise(F.array(own))
+    dealt = df.where(F.col(value).isNotNull() & F.col(ts).isNotNull()).select(*keys, ts, value, F.explode(ranges).alias("_range"))
+    in_order = Window.partitionBy(*keys, "_range").orderBy(ts)
+    values = [F.max(value).over(in_order.rangeBetween(i * step, i * step)).alias(f"_v{i}") for i in range(size)]
+    windows = dealt.select(*keys, ts, "_range", F.lag(ts).over(in_order).alias("_before"), *values)
     filled = reduce(lambda a, b: a & b, [F.col(f"_v{i}").isNotNull() for i in range(size)])
-    return grouped.where(filled).select(
-        *keys,
-        F.col("_start").alias(ts),
-        F.array(*[F.col(f"_v{i}") for i in range(size)]).alias(name),
+    first_copy = ~F.col("_before").eqNullSafe(F.col(ts))
+    return windows.where(filled & first_copy & (own == F.col("_range"))).select(
+        *keys, ts, F.array(*[F.col(f"_v{i}") for i in range(size)]).alias(name)
     )
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm._text import by_bytes, hash_words, id_and_text, split_words
+from tessera.llm._text import by_bytes, hash_words, id_and_text, saved, split_words
 
 FEATURE_BITS = 20
 # Extracting features takes about fifty times the memory of their texts.
@@ -85,21 +85,18 @@ def _telling(graded: DataFrame, mean: float, spread: float, max_features: int, m
     return found["feature"].to_numpy(np.int64), found["deviation"].to_numpy(float)
 
 
-def fit_grades(rated: DataFrame, sample_docs: int = 20_000, max_features: int = 1000, min_deviation: float = 4.0, ridge: float = 1.0) -> GradeModel:
-    """Fit ``text`` and ``grade`` (0, 1, ...) of about ``sample_docs`` rated documents.
+def fit_grades(rated: DataFrame, max_features: int = 1000, min_deviation: float = 4.0, ridge: float = 1.0) -> GradeModel:
+    """Fit ``text`` and ``grade`` (0, 1, ...) of rated documents, such as those of ``rated_documents``.
 
-    The documents are chosen by a hash of ``doc_id``; the driver gets the few
-    features with a weight, not the texts. A feature gets a weight only if the mean
+    The driver gets the few features with a weight and which text has which, not
+    the texts. A feature gets a weight only if the mean
     grade of the texts that have it lies ``min_deviation`` standard errors off
     the overall mean, up to ``max_features`` of them; the many others would
     only name single documents. Rows without a grade are left out. Without any
     rated row every text passes with even chances.
     """
-
     rated = rated.where(F.col("grade").isNotNull())
-    count = rated.select("doc_id").count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_docs / max(count, 1))
-    graded = rated.where(share).select("grade", F.coalesce("text", F.lit("")).alias("text"))
+    graded = saved(rated.select("grade", F.coalesce("text", F.lit("")).alias("text")), "rated")
     mean, spread = graded.agg(F.avg("grade"), F.stddev_pop("grade")).first()
     if mean is None:
         return GradeModel(np.zeros(1 << FEATURE_BITS), np.zeros(1))
@@ -168,11 +165,19 @@ def score_grades(docs: DataFrame, model: GradeModel) -> DataFrame:
     return id_and_text(docs).mapInArrow(score, "doc_id long, expected_grade double, top_chance double")
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grade documents by their labels: one point for good quality, one for not being toxic."""
+def rated_documents(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000) -> DataFrame:
+    """``text`` and ``grade`` of about ``sample_docs`` labelled documents, or of all if there are fewer.
+
+    Good quality is one point, and not being toxic another; of several labels
+    of a document the lowest grade counts. Labels are chosen by a hash of
+    ``doc_id`` before they meet the documents, so no more than the sample is
+    broadcast, and the texts stay where they are.
+    """
     grade = F.col("quality").cast("int") + (1 - F.col("toxic").cast("int"))
-    grades = labels.groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    return docs.select("doc_id", "text").join(grades, "doc_id")
+    grades = labels.groupBy("doc_id").agg(F.min(grade).alias("grade")).where("doc_id IS NOT NULL AND grade IS NOT NULL")
+    share = min(1.0, sample_docs / max(grades.count(), 1))
+    chosen = grades.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
 
 
 def grade_documents(docs: DataFrame, labels: DataFrame, min_chance: float = 0.5) -> DataFrame:

@@ -18,6 +18,9 @@ _MARK = "\x00"
 # Spaces beside other white space or at the start, which tokenizers may join.
 _SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] ([\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)|^ |  "
 
+# Bits of a filter that tells which rows can be left out before a shuffle.
+FILTER_BITS = 26
+
 
 class Words(NamedTuple):
     """Words of several texts: text i has ``codes[starts[i]:starts[i + 1]]``."""
@@ -129,6 +132,40 @@ def shingles(hashes: np.ndarray, starts: np.ndarray, size: int = 5) -> tuple[np.
     return runs[np.arange(first[-1]) + np.repeat(begins[:-1] - first[:-1], own)], first
 
 
+def filter_words(hashes: DataFrame) -> DataFrame:
+    """A set of 64-bit numbers (one column) as a bit map of ``FILTER_BITS``: ``word`` and its ``bits``.
+
+    There are never more than a million rows, so they can be broadcast or sent
+    to the driver. A number in the set always finds its bit; others seldom
+    do, unless there are more numbers than bits.
+    """
+    bit = F.col(hashes.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1)
+    mask = F.expr("shiftleft(1L, int(bit & 63))")
+    return hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(mask).alias("bits"))
+
+
+def filter_table(hashes: DataFrame) -> np.ndarray:
+    """The bit map of ``filter_words`` as an array, for ``may_have``."""
+    words = filter_words(hashes).toPandas()
+    table = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return table
+
+
+def may_have(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each number may be in the set behind ``table``; all that are get a yes."""
+    bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def with_maybe(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``maybe``: whether ``doc_id`` may be among the ``wanted`` ones; it is true for all that are."""
+    words = F.broadcast(filter_words(wanted.select(F.xxhash64("doc_id"))))
+    hashed = F.xxhash64("doc_id").bitwiseAND((1 << FILTER_BITS) - 1).alias("_bit")
+    found = docs.select("*", hashed).join(words, F.expr("shiftright(_bit, 6) = word"), "left")
+    return found.select(*docs.columns, F.expr("coalesce(bits & shiftleft(1L, int(_bit & 63)) != 0, false)").alias("maybe"))
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared checkpoint folder and read it back, cutting its lineage."""
     folder = fresh_folder(frame.sparkSession, name)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm._text import by_bytes, hash_words, id_and_text, mix, saved, shingles, split_words
+from tessera.llm._text import by_bytes, hash_words, id_and_text, mix, saved, shingles, split_words, with_maybe
 from tessera.llm.components import components
 
 TABLES = 16
@@ -23,8 +23,6 @@ TEXT_AT_ONCE = 4 << 20
 BLOCK_LOAD = 2_000_000
 TEXT_LOAD = 4_000
 COLUMNS_AT_ONCE = 4096
-# Bits of the filter that keeps texts without a partner from being hashed again.
-FILTER_BITS = 26
 
 
 def number_repeats(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -129,19 +127,6 @@ def _verified(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "runs_a", "runs_b").mapInArrow(align, "a long, b long")
 
 
-def _maybe_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` may be ``wanted``; none that is gets lost.
-
-    One hash function and 2 ** ``FILTER_BITS`` bits, so what is broadcast never
-    exceeds a million rows. With more ids than bits most rows stay.
-    """
-    bit = F.expr(f"xxhash64(doc_id) & {(1 << FILTER_BITS) - 1}")
-    mask = F.expr("shiftleft(1L, int(_bit & 63))")
-    bits = wanted.select(bit.alias("_bit")).groupBy(F.expr("shiftright(_bit, 6)").alias("_word")).agg(F.bit_or(mask).alias("_set"))
-    tested = docs.withColumn("_bit", bit).withColumn("_word", F.expr("shiftright(_bit, 6)"))
-    return tested.join(F.broadcast(bits), "_word").where(F.col("_set").bitwiseAND(mask) != 0).select(docs.columns)
-
-
 def _run_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id`` and all its runs, four bytes each, of the ``wanted`` documents.
 
@@ -156,7 +141,7 @@ def _run_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             lists = [short[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lists, pa.binary())], ["doc_id", "runs"])
 
-    listed_runs = _maybe_in(id_and_text(docs), wanted).mapInArrow(listed, "doc_id long, runs binary")
+    listed_runs = with_maybe(id_and_text(docs), wanted).where("maybe").drop("maybe").mapInArrow(listed, "doc_id long, runs binary")
     return listed_runs.join(wanted, "doc_id", "left_semi")
 
 

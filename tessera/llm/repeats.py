@@ -9,7 +9,7 @@ whole passage, and reduced to its first document before they are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm._text import by_bytes, hash_runs, hash_words, id_and_text, saved, split_words
+from tessera.llm._text import by_bytes, filter_table, hash_runs, hash_words, id_and_text, may_have, saved, split_words, with_maybe
 
 RUN = 5
 # Suffixes sorted at a time, each of which takes about 400 bytes.
@@ -72,49 +72,47 @@ def _keys(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(find, "doc_id long, key long, suffixes int")
 
 
-def _listed(batch: pa.RecordBatch, hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """The stretches whose group is in their document's ``keys``."""
-    text, at, count, key = stretches(hashes, starts, size)
-    wanted = pc.list_parent_indices(batch["keys"]).to_numpy().astype(np.uint64), batch["keys"].flatten().to_numpy().view(np.uint64)
-    listed = np.isin(key ^ text.astype(np.uint64), wanted[0] ^ wanted[1])
-    return text[listed], at[listed], count[listed], key[listed]
+def _chosen(parts: tuple[np.ndarray, ...], wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The stretches whose group is ``wanted``."""
+    chosen = wanted(parts[-1])
+    return tuple(part[chosen] for part in parts)
 
 
-def _suffixes(docs: DataFrame, size: int) -> DataFrame:
-    """Stretches of ``docs`` in the groups listed in ``keys``, with the words their suffixes need."""
+def _suffixes(docs: DataFrame, size: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Stretches of ``docs`` in ``wanted`` groups, with the words their suffixes need."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             hashes, starts = _hashed(batch["text"])
-            text, at, count, key = _listed(batch, hashes, starts, size)
+            text, at, count, key = _chosen(stretches(hashes, starts, size), wanted)
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             words = [short[a : a + n + size - 1].tobytes() for a, n in zip(at, count, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch["doc_id"].take(pa.array(text)), pa.array(at - starts[text]), pa.array(words, pa.binary())],
-                ["key", "doc_id", "start", "words"],
+                [pa.array(key.view(np.int64)), batch["doc_id"].take(pa.array(text)), batch["version"].take(pa.array(text)), pa.array(at - starts[text]), pa.array(words, pa.binary())],
+                ["key", "doc_id", "version", "start", "words"],
             )
 
-    return docs.mapInArrow(cut, "key long, doc_id long, start long, words binary")
+    return docs.mapInArrow(cut, "key long, doc_id long, version long, start long, words binary")
 
 
-def _passages(docs: DataFrame, size: int) -> DataFrame:
-    """Each passage of ``docs`` in the groups listed in ``keys``, as a hash."""
+def _passages(docs: DataFrame, size: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each passage of ``docs`` in ``wanted`` groups, as a hash."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, TEXT_AT_ONCE):
             hashes, starts = _hashed(batch["text"])
-            text, at, count, key = _listed(batch, hashes, starts, size)
+            text, at, count, key = _chosen(stretches(hashes, starts, size), wanted)
             nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             at, text = np.repeat(at, count) + nth, np.repeat(text, count)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.repeat(key, count).view(np.int64)), pa.array(hash_runs(hashes, size)[at].view(np.int64)),
-                    batch["doc_id"].take(pa.array(text)), pa.array(at - starts[text]),
+                    batch["doc_id"].take(pa.array(text)), batch["version"].take(pa.array(text)), pa.array(at - starts[text]),
                 ],
-                ["key", "passage", "doc_id", "start"],
+                ["key", "passage", "doc_id", "version", "start"],
             )
 
-    return docs.mapInArrow(cut, "key long, passage long, doc_id long, start long")
+    return docs.mapInArrow(cut, "key long, passage long, doc_id long, version long, start long")
 
 
 def _repeated(batch: pa.Table, size: int) -> pa.RecordBatch:
@@ -141,7 +139,10 @@ def _repeated(batch: pa.Table, size: int) -> pa.RecordBatch:
     begin = np.flatnonzero(new)
     length = np.diff(np.append(begin, len(hit)))
     rows, begins = row[hit[begin]], nth[hit[begin]]
-    return pa.RecordBatch.from_arrays([pa.array(doc_id[rows]), pa.array(start[rows] + begins), pa.array(length + size - 1)], ["doc_id", "start", "length"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc_id[rows]), batch["version"].combine_chunks().take(pa.array(rows)), pa.array(start[rows] + begins), pa.array(length + size - 1)],
+        ["doc_id", "version", "start", "length"],
+    )
 
 
 def repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -150,16 +151,26 @@ def repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     A passage is any ``size`` consecutive words; a document is earlier if its
     ``doc_id`` is smaller. Stretches may overlap. Rows without an id and texts
     of fewer words have none; rows that repeat a ``doc_id`` don't count as
-    earlier than each other.
+    earlier than each other, and ``version``, a hash of the text, tells them
+    apart.
+
+    Texts stay where they are read. Bit maps of the groups with several
+    documents, and of the large ones, tell each task which suffixes to send. A
+    group that is let through by mistake costs time but finds nothing.
     """
-    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    texts = _versions(docs).where("doc_id IS NOT NULL")
     keys = saved(_keys(texts, size), "keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("suffixes").alias("suffixes")).where("low < high")
-    large = shared.where(F.col("suffixes") > GROUP_LIMIT).select("key")
-    shared = shared.where(F.col("suffixes") <= GROUP_LIMIT).select("key")
+    shared = saved(shared.select("key", (F.col("suffixes") > GROUP_LIMIT).alias("large")), "shared")
+    context = docs.sparkSession.sparkContext
+    large_keys = shared.where("large").select("key")
+    known, large = (context.broadcast(filter_table(part)) for part in (shared.select("key"), large_keys))
+
+    def in_tree(keys: np.ndarray) -> np.ndarray:
+        return may_have(known.value, keys) & ~may_have(large.value, keys)
 
-    def with_keys(chosen: DataFrame) -> DataFrame:
-        return texts.join(keys.join(chosen, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "doc_id")
+    def in_large(keys: np.ndarray) -> np.ndarray:
+        return may_have(large.value, keys)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -178,16 +189,19 @@ def repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
         if held:
             yield _repeated(pa.Table.from_batches(held), size)
 
-    groups = _suffixes(with_keys(shared), size).repartition("key").sortWithinPartitions("key")
-    found = groups.mapInArrow(compare, "doc_id long, start long, length long")
-    large = saved(large, "large")
-    if large.isEmpty():
+    groups = _suffixes(texts, size, in_tree).repartition("key").sortWithinPartitions("key")
+    found = groups.mapInArrow(compare, "doc_id long, version long, start long, length long")
+    if large_keys.isEmpty():
         return found
-    passages = _passages(with_keys(large), size)
+    passages = _passages(texts, size, in_large)
     first = passages.groupBy("key", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     first = saved(first, "first")
     later = passages.join(first, ["key", "passage"]).where("doc_id > first")
-    return found.unionByName(later.select("doc_id", "start", F.lit(size).cast("long").alias("length")))
+    return found.unionByName(later.select("doc_id", "version", "start", F.lit(size).cast("long").alias("length")))
+
+
+def _versions(docs: DataFrame) -> DataFrame:
+    return id_and_text(docs).withColumn("version", F.xxhash64("text"))
 
 
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -195,7 +209,8 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
 
     A null text has no words. Other columns are ignored.
     """
-    found = repeated_passages(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
+    found = repeated_passages(docs, size).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
+    found = saved(found, "cuts")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
@@ -214,7 +229,11 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
                 [batch["doc_id"], pa.array(n_words), pa.array(n_words - np.diff(ends)), pc.binary_join(lists, " ")], ["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    return id_and_text(docs).join(found, "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
+    # Only texts that may have something to cut are moved to their cuts.
+    texts = with_maybe(_versions(docs), found.select("doc_id"))
+    cut = texts.where("maybe").join(found, ["doc_id", "version"], "left").select("doc_id", "text", "cuts")
+    whole = texts.where("NOT maybe").select("doc_id", "text", F.lit(None).cast(found.schema["cuts"].dataType).alias("cuts"))
+    return cut.unionByName(whole).mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def run_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

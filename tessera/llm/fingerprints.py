@@ -9,35 +9,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Words of a k-mer, k-mers of a fingerprint, and bits that hold a k-mer's place.
+# Words of a k-mer, k-mers of a fingerprint, and bits that hold a k-mer's place:
+# enough for the words of the longest text that a row can hold.
 KMER = 3
 KMERS = 64
-PLACE_BITS = 24
+PLACE_BITS = 30
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the order-sensitive MinHash fingerprint of column ``text``.
 
-    The k-mers of three words are hashed; of the smallest hashes, equal ones
-    are numbered by occurrence. Each is then joined with the next larger one,
-    in the order in which the two stand in the text, and the pairs' hashes are
-    the fingerprint. Equal texts have equal fingerprints. A null text counts as
-    empty; texts of up to three words have few k-mers but at least one.
+    Equal k-mers of three words are numbered by occurrence, and each is hashed
+    with its number. Of the smallest hashes, each is joined with the next larger
+    one, in the order in which the two stand in the text, and the pairs' hashes
+    are the fingerprint. Equal texts have equal fingerprints. A null text counts
+    as empty; texts of up to three words have few k-mers but at least one.
+    Other columns stay as they are.
     """
     place = (1 << PLACE_BITS) - 1
-    words = docs.withColumn("_words", F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"))
-    # Hash above, place below: sorting finds the smallest hashes and keeps their places.
-    after = ", ".join(f"get(_words, i + {k})" for k in range(1, KMER))
-    keyed = f"transform(_words, (w, i) -> shiftleft(xxhash64(w, {after}), {PLACE_BITS}) | (i & {place}))"
-    least = words.withColumn("_least", F.slice(F.sort_array(F.expr(keyed)), 1, KMERS)).drop("_words")
-    hashes = least.withColumn("_hashes", F.expr(f"transform(_least, x -> shiftright(x, {PLACE_BITS}))"))
-    # Equal hashes are neighbours, so the distance to the first one is the occurrence.
-    numbered = hashes.withColumn("_numbered", F.expr("transform(_hashes, (h, i) -> xxhash64(h, i + 1 - array_position(_hashes, h)))"))
-    pairs = f"""transform(slice(_numbered, 1, greatest(size(_numbered) - 1, 1)), (x, i) ->
-        CASE WHEN size(_numbered) = 1 THEN hash(x)
-             WHEN (_least[i] & {place}) < (_least[i + 1] & {place}) THEN hash(x, _numbered[i + 1])
-             ELSE hash(_numbered[i + 1], x) END)"""
-    return numbered.withColumn(name, F.expr(pairs)).drop("_least", "_hashes", "_numbered")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != name)).alias("row"), F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+").alias("words"))
+    # Hash above, place below: sorting brings equal k-mers together, in the order of the text.
+    after = ", ".join(f"get(words, i + {k})" for k in range(1, KMER))
+    kmers = rows.select("row", F.expr(f"array_sort(transform(words, (w, i) -> shiftleft(xxhash64(w, {after}), {PLACE_BITS}) | i))").alias("kmers"))
+    new = f"i = 0 OR shiftright(kmers[i], {PLACE_BITS}) <> shiftright(kmers[i - 1], {PLACE_BITS})"
+    firsts = kmers.withColumn("firsts", F.expr(f"filter(sequence(0, size(kmers) - 1), i -> {new})"))
+    numbered = f"shiftleft(xxhash64(shiftright(kmers[f], {PLACE_BITS}), n), {PLACE_BITS}) | (kmers[f + n] & {place})"
+    occurrences = f"transform(firsts, (f, j) -> transform(sequence(0, coalesce(get(firsts, j + 1), size(kmers)) - f - 1), n -> {numbered}))"
+    least = firsts.select("row", F.slice(F.sort_array(F.flatten(F.expr(occurrences))), 1, KMERS).alias("least"))
+    pairs = f"""transform(slice(least, 1, greatest(size(least) - 1, 1)), (x, i) ->
+        CASE WHEN size(least) = 1 THEN hash(shiftright(x, {PLACE_BITS}))
+             WHEN (x & {place}) < (least[i + 1] & {place}) THEN hash(shiftright(x, {PLACE_BITS}), shiftright(least[i + 1], {PLACE_BITS}))
+             ELSE hash(shiftright(least[i + 1], {PLACE_BITS}), shiftright(x, {PLACE_BITS})) END)"""
+    return least.select("row.*", F.expr(pairs).alias(name))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -74,9 +74,11 @@ def split_before_spaces(texts: pa.Array) -> Words:
     A space is put before every text first, so each piece begins with one; the
     vocabulary leaves that space out. Joined again, the pieces give the text.
     Subword tokenizers that never merge across such a place give the same
-    tokens piece by piece as for the whole text.
+    tokens piece by piece as for the whole text. A text with U+2581, which some
+    tokenizers write for a space, stays whole.
     """
-    runs = pc.match_substring_regex(texts, _SPACE_RUN)
+    whole = pc.match_substring(texts, "\u2581")
+    runs = pc.or_(whole, pc.match_substring_regex(texts, _SPACE_RUN))
     if not pc.any(runs).as_py():
         return _coded(pc.split_pattern(texts, " "))
     count = len(texts)
@@ -86,7 +88,7 @@ def split_before_spaces(texts: pa.Array) -> Words:
         pc.split_pattern(marked, _MARK),
         pa.ListArray.from_arrays(pa.array(np.arange(count + 1), pa.int32()), texts),
     ])
-    way = pc.if_else(runs, pc.if_else(pc.match_substring(texts, _MARK), 2, 1), 0)
+    way = pc.if_else(runs, pc.if_else(pc.or_(whole, pc.match_substring(texts, _MARK)), 2, 1), 0)
     return _coded(ways.take(pa.array(way.to_numpy(zero_copy_only=False) * count + np.arange(count))))
 
 

@@ -8,20 +8,22 @@ tagged with the folder they went to (``output`` 1 or 2).
 Run from the command line as::
 
     python -m tessera.plans.reports sales PRODUCTS UNITS OUT1 OUT2
+    python -m tessera.plans.reports datacenters POWER CENTERS OUT1 OUT2 --year 2022
 """
 
 from __future__ import annotations
 
+import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.plans import energy, products, purchases, recruitment, revenue
-from tessera.session import fresh_folder, path_exists
+from tessera.plans import energy, products, purchases, recruitment, revenue, text_reports
+from tessera.plans._output import write_one, write_two
 from tessera.sources.tables import check_parquet_schema, read_table
-from tessera.sources.text import read_lines, read_text_table, write_lines
+from tessera.sources.text import read_text_table
 
 
 def read_input(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -37,21 +39,6 @@ def read_input(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unknown input format {fmt!r}")
 
 
-def _write_two(
-    spark: SparkSession, first: DataFrame, second: DataFrame, out1: str, out2: str
-) -> DataFrame:
-    if out1.rstrip("/") == out2.rstrip("/"):
-        raise ValueError(f"both results would go to {out1}")
-    taken = [p for p in (out1, out2) if path_exists(spark, p)]
-    if taken:
-        raise FileExistsError(f"output folder already exists: {', '.join(taken)}")
-    write_lines(first, out1)
-    write_lines(second, out2)
-    return read_lines(spark, out1).select(F.lit(1).alias("output"), "line").unionByName(
-        read_lines(spark, out2).select(F.lit(2).alias("output"), "line")
-    )
-
-
 def sales_report_job(
     spark: SparkSession,
     products_path: str,
@@ -68,7 +55,7 @@ def sales_report_job(
     """
     read_input(spark, products_path, "products", fmt)
     units = read_input(spark, units_path, "product_units", fmt)
-    return _write_two(
+    return write_two(
         spark,
         products.products_sales_decreased(units),
         products.best_sellers_per_year(units),
@@ -90,7 +77,7 @@ def recruitment_report_job(
     postings = read_input(spark, postings_path, "job_postings", fmt)
     offers = read_input(spark, offers_path, "job_offers", fmt)
     contracts = read_input(spark, contracts_path, "job_contracts", fmt)
-    return _write_two(
+    return write_two(
         spark,
         recruitment.top_salary_countries(postings, offers),
         recruitment.country_top_titles(postings, offers, contracts),
@@ -110,7 +97,7 @@ def purchases_report_job(
     """Top buyers of 2022 or 2023 into ``out1``; top items per category into ``out2``."""
     bought = read_input(spark, purchases_path, "purchases", fmt)
     catalogue = read_input(spark, catalogue_path, "catalogue", fmt)
-    return _write_two(
+    return write_two(
         spark,
         purchases.top_buyers_any_year(bought),
         purchases.category_top_items(bought, catalogue),
@@ -130,7 +117,7 @@ def energy_report_job(
     """Countries without heavy users (2022) into ``out1``; heavy cities per country (2021) into ``out2``."""
     houses = read_input(spark, houses_path, "houses", fmt)
     power = read_input(spark, power_path, "house_power", fmt)
-    return _write_two(
+    return write_two(
         spark,
         energy.countries_without_heavy_users(houses, power),
         energy.heavy_cities_per_country(houses, power),
@@ -147,23 +134,13 @@ def sales_revenue_job(
     out: str,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Revenue per category and year, at the prices valid on each day, as text lines into ``out``.
-
-    The rows are computed once: they are stored under the session's checkpoint
-    folder, and both the lines and the returned table come from there.
-    """
-    if path_exists(spark, out):
-        raise FileExistsError(f"output folder already exists: {out}")
+    """Revenue per category and year, at the prices valid on each day, as text lines into ``out``."""
     rows = revenue.sales_revenue(
         read_input(spark, products_path, "products", fmt),
         read_input(spark, prices_path, "prices", fmt),
         read_input(spark, units_path, "product_units", fmt),
     )
-    stored = fresh_folder(spark, "sales-revenue")
-    rows.write.parquet(stored)
-    result = spark.read.schema(rows.schema).parquet(stored)
-    write_lines(result, out)
-    return result
+    return write_one(spark, rows, out)
 
 
 JOBS = {
@@ -172,15 +149,34 @@ JOBS = {
     "recruitment": recruitment_report_job,
     "purchases": purchases_report_job,
     "energy": energy_report_job,
+    "datacenters": text_reports.datacenter_report_job,
+    "astronomy": text_reports.astronomy_report_job,
+    "meetings": text_reports.meetings_report_job,
+    "series": text_reports.series_report_job,
+    "films": text_reports.films_report_job,
+    "forum": text_reports.forum_report_job,
+    "temperatures": text_reports.temperature_report_job,
 }
 
 
+def parser() -> argparse.ArgumentParser:
+    """One subcommand per job: its paths in order, and an option for each parameter with a default."""
+    top = argparse.ArgumentParser(prog="python -m tessera.plans.reports")
+    commands = top.add_subparsers(dest="job", required=True)
+    for name, job in JOBS.items():
+        command = commands.add_parser(name, help=(job.__doc__ or "").partition("\n")[0].replace("`", ""))
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is inspect.Parameter.empty:
+                command.add_argument(parameter.name)
+            else:
+                command.add_argument(f"--{parameter.name}", type=type(parameter.default), default=parameter.default)
+    return top
+
+
 def main(argv: Sequence[str]) -> int:
-    if not argv or argv[0] not in JOBS:
-        print(f"usage: python -m tessera.plans.reports {{{'|'.join(JOBS)}}} INPUT... OUT...")
-        return 2
-    spark = SparkSession.builder.getOrCreate()
-    JOBS[argv[0]](spark, *argv[1:])
+    given = vars(parser().parse_args(argv))
+    job = JOBS[given.pop("job")]
+    job(SparkSession.builder.getOrCreate(), **given)
     return 0
 
 

@@ -114,6 +114,35 @@ HOUSE_POWER = _schema(
     ("kwh", DoubleType()),
 )
 
+_TYPES = {"int": IntegerType(), "long": LongType(), "double": DoubleType(), "date": DateType()}
+
+
+def _text_file(fields: str) -> StructType:
+    """Columns of a text file in their order, each text unless a type follows its name."""
+    pairs = [field.split() for field in fields.split(",")]
+    return _schema(*((name, _TYPES[kind[0]] if kind else StringType()) for name, *kind in pairs))
+
+
+# Tables that arrive only as text files.
+TEXT_FILES: dict[str, StructType] = {
+    "dc_power": _text_file("dc_id long, date date, kwh double"),
+    "data_centers": _text_file("dc_id long, company, city, country, continent"),
+    "neo_objects": _text_file("neo_id long, dimension double, strength, already_fallen"),
+    "observations": _text_file("neo_id long, observatory_id long, observed_at date, latitude, longitude, distance"),
+    "meetings": _text_file("meeting_id long, title, start_time, duration int, organizer_id long"),
+    "users": _text_file("user_id long, name, surname, date_of_birth, pricing_plan"),
+    "invitations": _text_file("meeting_id long, user_id long, accepted"),
+    "tv_series": _text_file("series_id, title, genre"),
+    "episodes": _text_file("series_id, season int, episode long, title, air_date"),
+    "episodes_watched": _text_file("customer_id long, started_at, series_id, season int, episode"),
+    "film_views": _text_file("user_id long, movie_id long"),
+    "movies": _text_file("movie_id long, title, genre"),
+    "preferences": _text_file("user_id long, genre"),
+    "questions": _text_file("question_id long, date, text"),
+    "answers": _text_file("answer_id, question_id long, date, text"),
+    "temperatures": _text_file("ts long, temperature double"),
+}
+
 TABLES: dict[str, StructType] = {
     "sensor_readings": SENSOR_READINGS,
     "station_readings": STATION_READINGS,
@@ -135,6 +164,7 @@ TABLES: dict[str, StructType] = {
 TEXT_DATE_FORMAT: dict[str, str] = {
     "product_units": "yyyy/MM/dd",
     "prices": "yyyy/MM/dd",
+    "dc_power": "yyyy/MM/dd",
 }
 TEXT_HEADER_TOKEN: dict[str, str] = {
     "job_offers": "OfferID",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from tessera.functions.text import value_text
-from tessera.sources.schemas import TABLES, TEXT_DATE_FORMAT, TEXT_HEADER_TOKEN
+from tessera.sources.schemas import TABLES, TEXT_DATE_FORMAT, TEXT_FILES, TEXT_HEADER_TOKEN
 
 
 # A plain or scientific number, or an empty field.
@@ -77,7 +77,7 @@ def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_delimited(
         spark,
         path,
-        TABLES[name],
+        TABLES[name] if name in TABLES else TEXT_FILES[name],
         date_format=TEXT_DATE_FORMAT.get(name),
         header_token=TEXT_HEADER_TOKEN.get(name),
     )

@@ -1,10 +1,12 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Words are customers of Chinese restaurants. Every frequent word has a
-restaurant for what follows it; these context restaurants share one parent,
-which they send a customer to for each table they open. All other words are
-one dish there, and a restaurant of their own tells them apart. Seatings are
+Words are customers of Chinese restaurants. Every word has a restaurant for
+what follows it, however rare it is. All these context restaurants share one
+parent, which they send a customer to for each table they open. Seatings are
 sampled by Gibbs sweeps, and predictive probabilities are averaged over them.
+
+A sweep is a few Spark jobs over the distinct pairs of neighbouring words. Only
+pairs met twice or more take part: a pair met once always has one table.
 """
 
 from __future__ import annotations
@@ -18,116 +20,191 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm._text import Words, by_bytes, id_and_text, saved, split_words
+from tessera.llm._text import Words, by_bytes, hash_words, id_and_text, saved, split_words
 from tessera.llm.terms import count_terms, sum_over_terms
 
-# Words with at least this share of all tokens are dishes and contexts of
-# their own, so there are at most 1,000 and the table of pairs is bounded.
-CONTEXT_SHARE = 1 / 1000
 STRENGTH = 1.0
-SWEEPS = 12
-BURN_IN = 4
+SWEEPS = 5
+BURN_IN = 2
+# Seatings drawn for a dish in a sweep, of which one is chosen by its weight.
+CANDIDATES = 4
+
+
+class Model(NamedTuple):
+    """A learned model.
+
+    ``words`` has ``term`` ("" ends a text), ``word`` (its hash), ``uses``,
+    ``chance`` (in the parent restaurant) and ``share`` (what the word's own
+    restaurant leaves to the parent). ``pairs`` has the hashes ``left`` and
+    ``right``, ``met`` and ``own``, the chance of ``right`` after ``left``
+    beyond the parent's part. ``unknown`` is the chance of a word never seen.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
+    tokens: int
+    types: int
+    unknown: float
 
 
 def lower_words(texts: pa.Array) -> Words:
-    return split_words(texts, lower=True)
+    """Words without case for A-Z, and "" as the end of each text."""
+    words = split_words(texts, lower=True)
+    codes = np.insert(words.codes, words.starts[1:], len(words.vocabulary))
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
+    return Words(codes, words.starts + np.arange(len(words.starts)), vocabulary)
 
 
-def discount(counts: np.ndarray, times: np.ndarray | None = None) -> float:
-    """The discount that fits the numbers of dishes eaten once and twice."""
-    times = np.ones_like(counts) if times is None else times
-    once, twice = times[counts == 1].sum(), times[counts == 2].sum()
-    return float(np.clip((once + 0.5) / (once + 2 * twice + 1), 0.05, 0.95))
+def neighbours(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the word before each word, and of the word; a text starts after an end."""
+    hashes = hash_words(words.vocabulary)
+    right = hashes[words.codes]
+    return np.concatenate([hashes[-1:], right[:-1]]), right
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, less: float, rng: np.random.Generator) -> np.ndarray:
-    """Seat the customers of each dish anew and return how many tables they take.
+def words_and_pairs(texts: pa.Array) -> Words:
+    """Each word followed by the name of the pair that it ends."""
+    words = lower_words(texts)
+    left, right = neighbours(words)
+    pairs, codes = np.unique((left << np.uint64(1) | left >> np.uint64(63)) ^ right, return_inverse=True)
+    names = pc.binary_join_element_wise("", pa.array(pairs.view(np.int64)).cast(pa.string()), " ")
+    both = np.stack([words.codes, len(words.vocabulary) + codes], axis=1).ravel()
+    return Words(both, words.starts * 2, pa.concat_arrays([words.vocabulary, names]))
 
-    ``opening`` is the weight of a new table against the customers already
-    seated, each table taking ``less`` off. The first customers are seated one
-    by one, later ones in groups of an eighth of those before them, within
-    which the chances hardly change.
+
+# The name that ``words_and_pairs`` gives a pair.
+PAIR_NAME = "concat(' ', (shiftleft(left, 1) | shiftrightunsigned(left, 63)) ^ right)"
+
+
+def seat(customers: np.ndarray, opening: np.ndarray, more: np.ndarray, less: float, rng: np.random.Generator) -> np.ndarray:
+    """Take away all customers of each dish, seat them again, and return their tables.
+
+    A second table weighs ``opening + more``, each further one ``more`` more;
+    those seated weigh their number, less ``less`` for each table. Customers
+    are seated one after the other, from the 64th on in groups of a
+    32nd of those seated, within which the weights hardly change. Among
+    several such seatings one is chosen by how much likelier it is than the
+    way it was drawn.
     """
-    tables = (customers > 0).astype(float)
+    size = (CANDIDATES, len(customers))
+    tables, weight = np.ones(size), rng.gumbel(size=size)
     active, seated = np.flatnonzero(customers > 1), 1
     while len(active):
-        group = np.minimum(max(1, seated // 8), customers[active] - seated).astype(np.int64)
-        new = opening[active]
-        chance = new / (new + np.maximum(seated + (group - 1) / 2 - less * tables[active], 1 - less))
-        tables[active] += rng.binomial(group, chance)
-        seated += max(1, seated // 8)
+        group = np.minimum(max(1, seated // 32), customers[active] - seated).astype(np.int64)
+        before = seated + (group - 1) / 2
+        new = opening[active] + more[active] * tables[:, active]
+        old = np.maximum(before - less * tables[:, active], 1 - less)
+        # A table more makes the seats of all later customers lighter.
+        later = (before / customers[active]) ** (less - np.minimum(more[active], less))
+        opened = rng.binomial(group, new * later / (new * later + old))
+        weight[:, active] += group * np.log(new * later + old) - opened * np.log(later)
+        tables[:, active] += opened
+        seated += max(1, seated // 32)
         active = active[customers[active] > seated]
-    return tables
+    return np.where(customers > 0, tables[weight.argmax(axis=0), np.arange(len(customers))], 0)
 
 
-def context_chances(pairs: np.ndarray, seed: int = 7) -> np.ndarray:
-    """Chance of each dish (column) in each context (row), from how often they met."""
-    rng, dishes = np.random.default_rng(seed), len(pairs)
-    less, customers = discount(pairs[pairs > 0]), pairs.sum(axis=1, keepdims=True)
-    tables = (pairs > 0).astype(float)
-    parent_tables = (tables.sum(axis=0) > 0).astype(float)
-    average = np.zeros(pairs.shape)
-    for sweep in range(SWEEPS):
-        sent = tables.sum(axis=0)
-        parent_less = discount(sent)
-        parent_tables = seat(sent, np.full(dishes, (STRENGTH + parent_less * parent_tables.sum()) / dishes), parent_less, rng)
-        parent = (sent - parent_less * parent_tables + (STRENGTH + parent_less * parent_tables.sum()) / dishes) / (STRENGTH + sent.sum())
-        opening = (STRENGTH + less * tables.sum(axis=1, keepdims=True)) * parent
-        tables = seat(pairs.ravel(), opening.ravel(), less, rng).reshape(pairs.shape)
-        if sweep >= BURN_IN:
-            new = (STRENGTH + less * tables.sum(axis=1, keepdims=True)) * parent
-            average += (np.maximum(pairs - less * tables, 0) + new) / (STRENGTH + customers)
-    return average / (SWEEPS - BURN_IN)
-
-
-def rare_chances(uses: np.ndarray, words: np.ndarray, seed: int = 7, seatings: int = 64) -> tuple[np.ndarray, float]:
-    """Chance of a rare word by its number of uses, and of an unknown one.
-
-    ``words`` says how many words have each number of ``uses``. They are alike
-    to the model, so ``seatings`` of them are sampled for each number.
-    """
-    rng = np.random.default_rng(seed)
-    less, customers, base = discount(uses, words), float((uses * words).sum()), 1 / (words.sum() + 1)
-    tables, average, unknown = np.ones(len(uses)), np.zeros(len(uses)), 0.0
-    for sweep in range(SWEEPS):
-        opening = (STRENGTH + less * (tables * words).sum()) * base
-        tables = seat(np.repeat(uses, seatings), np.full(len(uses) * seatings, opening), less, rng).reshape(-1, seatings).mean(axis=1)
-        if sweep >= BURN_IN:
-            opening = (STRENGTH + less * (tables * words).sum()) * base
-            average += (np.maximum(uses - less * tables, 0) + opening) / (STRENGTH + customers)
-            unknown += opening / (STRENGTH + customers)
-    return average / (SWEEPS - BURN_IN), unknown / (SWEEPS - BURN_IN)
+def _seated(rows: DataFrame, customers: str, less: float, seed: int) -> DataFrame:
+    """``rows`` with new ``tables``, from their columns ``opening`` and ``more``, which go."""
+    kept = rows.drop("opening", "more")
+    columns = kept.columns
 
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count, opening, more = (batch[n].to_numpy(zero_copy_only=False) for n in (customers, "opening", "more"))
+            rng = np.random.default_rng([seed, int(count.sum()), len(count)])
+            tables = pa.array(seat(count, opening, more, less, rng).astype(np.int64))
+            yield batch.select(columns).set_column(columns.index("tables"), "tables", tables)
 
-class Dishes(NamedTuple):
-    """Frequent words by number; then come all rare words as one, and the end of a text."""
+    return rows.mapInArrow(sample, kept.schema)
 
-    words: list[str]
 
-    def sequence(self, words: Words) -> np.ndarray:
-        """Dishes of all texts in turn, each text followed by its end."""
-        at = pc.fill_null(pc.index_in(words.vocabulary, pa.array(self.words, pa.string())), len(self.words))
-        return np.insert(at.to_numpy(zero_copy_only=False).astype(np.int64)[words.codes], words.starts[1:], len(self.words) + 1)
+def _count_pairs(texts: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            pairs = pa.table([side.view(np.int64) for side in neighbours(lower_words(batch["text"]))], ["left", "right"])
+            met = pairs.group_by(["left", "right"]).aggregate([([], "count_all")])
+            yield from met.select(["left", "right", "count_all"]).rename_columns(["left", "right", "met"]).to_batches()
 
-    def pairs(self, sequence: np.ndarray) -> np.ndarray:
-        """Context and dish of every token in one number; a text starts after an end."""
-        return np.concatenate([[len(self.words) + 1], sequence[:-1]]) * (len(self.words) + 2) + sequence
+    return texts.mapInArrow(count, "left long, right long, met long").groupBy("left", "right").agg(F.sum("met").alias("met"))
 
 
-def _count_pairs(texts: DataFrame, dishes: Dishes) -> np.ndarray:
-    size = len(dishes.words) + 2
+def _hashed(counts: DataFrame) -> DataFrame:
+    def add_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("word", pa.array(hash_words(batch["term"]).view(np.int64)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = np.zeros(size * size, np.int64)
-        for batch in by_bytes(batches):
-            met += np.bincount(dishes.pairs(dishes.sequence(lower_words(batch["text"]))), minlength=size * size)
-        found = np.flatnonzero(met)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(met[found])], ["pair", "met"])
+    return counts.mapInArrow(add_hash, "term string, uses long, word long")
 
-    pairs = texts.mapInArrow(count, "pair long, met long").groupBy("pair").agg(F.sum("met").alias("met")).toPandas()
-    table = np.zeros(size * size)
-    table[pairs["pair"].to_numpy(np.int64)] = pairs["met"].to_numpy(float)
-    return table.reshape(size, size)
+
+def _discount(once: int | None, twice: int | None) -> float:
+    """The discount that fits the numbers of dishes eaten once and twice."""
+    once, twice = once or 0, twice or 0
+    return float(np.clip((once + 0.5) / (once + 2 * twice + 1), 0.05, 0.95))
+
+
+def _tables_by_word(pairs: DataFrame, tables: str) -> DataFrame:
+    """Per word, the tables in its own restaurant and those where it is eaten."""
+    sides = pairs.select(F.col("left").alias("word"), F.expr(tables).alias("opened"), F.lit(0).alias("sent")).unionAll(
+        pairs.select("right", F.lit(0), F.expr(tables))
+    )
+    return sides.groupBy("word").agg(F.sum("opened").alias("opened"), F.sum("sent").alias("sent"))
+
+
+def learn(texts: DataFrame) -> Model:
+    """Learn a model of the column ``text``; it has a restaurant for every word that occurs."""
+    texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
+    words = saved(_hashed(count_terms(texts, lower_words)), "words")
+    pairs = saved(_count_pairs(texts), "pairs")
+    tokens, types = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
+    less = _discount(*pairs.agg(F.count_if(F.col("met") == 1), F.count_if(F.col("met") == 2)).first())
+    # To begin with, each pair has one table; those of pairs met once stay.
+    fixed = _tables_by_word(pairs.where("met = 1"), "1L").withColumnsRenamed({"opened": "opened_once", "sent": "sent_once"})
+    state = saved(
+        words.select("word", "uses").join(fixed, "word", "left").na.fill(0)
+        .withColumns({"tables": F.lit(1).cast("long"), "chance": F.lit(0.0), "share": F.lit(0.0)}), "restaurants",
+    )
+    again = pairs.where("met > 1").withColumns({"tables": F.lit(1).cast("long"), "all_tables": F.lit(0).cast("long")})
+    parent_less, parent_tables, unknown = None, types, 0.0
+    for sweep in range(SWEEPS):
+        counted = state.join(_tables_by_word(again, "tables"), "word", "left").na.fill(0).withColumns(
+            {"opened": F.col("opened") + F.col("opened_once"), "sent": F.col("sent") + F.col("sent_once")}
+        )
+        if parent_less is None:
+            parent_less = _discount(*counted.agg(F.count_if(F.col("sent") == 1), F.count_if(F.col("sent") == 2)).first())
+        others = STRENGTH + parent_less * (parent_tables - F.col("tables"))
+        parent = counted.withColumns({"opening": others / (types + 1), "more": F.lit(parent_less / (types + 1))})
+        parent = saved(_seated(parent, "sent", parent_less, 2 * sweep), "parent")
+        sent, parent_tables = parent.agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+        rest = (STRENGTH + parent_less * parent_tables) / (types + 1)
+        now = parent.withColumns({
+            "chance_now": (F.col("sent") - parent_less * F.col("tables") + rest) / (STRENGTH + sent),
+            "share_now": (STRENGTH + less * F.col("opened")) / (STRENGTH + F.col("uses")),
+        })
+        kept = int(sweep >= BURN_IN)
+        unknown += kept * rest / (STRENGTH + sent)
+        state = now.select(
+            "word", "uses", "opened_once", "sent_once", "tables",
+            (F.col("chance") + kept * F.col("chance_now")).alias("chance"), (F.col("share") + kept * F.col("share_now")).alias("share"),
+        )
+        again = again.withColumn("all_tables", F.col("all_tables") + kept * F.col("tables"))
+        if sweep == SWEEPS - 1:
+            break
+        met = again.join(now.select(F.col("word").alias("left"), "opened"), "left").join(
+            now.select(F.col("word").alias("right"), F.col("chance_now")), "right"
+        )
+        opening = (STRENGTH + less * (F.col("opened") - F.col("tables"))) * F.col("chance_now")
+        met = met.select(*again.columns, opening.alias("opening"), (less * F.col("chance_now")).alias("more"))
+        again = saved(_seated(met, "met", less, 2 * sweep + 1), "tables")
+    samples = SWEEPS - BURN_IN
+    averages = state.select("word", (F.col("chance") / samples).alias("chance"), (F.col("share") / samples).alias("share"))
+    seatings = again.select("left", "right", "met", (F.col("all_tables") / samples).alias("tables")).unionAll(
+        pairs.where("met = 1").select("left", "right", "met", F.lit(1.0))
+    )
+    known = saved(words.join(averages, "word"), "words")
+    own = (F.col("met") - less * F.col("tables")) / (STRENGTH + F.col("uses"))
+    after = seatings.join(known.select(F.col("word").alias("left"), "uses"), "left").select("left", "right", "met", own.alias("own"))
+    return Model(known, after, tokens, types, unknown / samples)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -141,37 +218,36 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     only. Rows that share a ``doc_id``, null included, are summed. Without
     training documents all words are equally unknown.
     """
-    texts, learned = id_and_text(docs), id_and_text(training)
-    counts = saved(count_terms(learned, lower_words), "words")
-    ends = learned.count()
-    words, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    tokens, types = words + ends, distinct + (ends > 0)
-    frequent = F.col("uses") >= max(tokens * CONTEXT_SHARE, 1)
-    dishes = Dishes([row[0] for row in counts.where(frequent).select("term").collect()])
-    chances = np.log10(context_chances(_count_pairs(learned, dishes)))
-    # Numbers of uses that occur are few: their sum can't exceed all tokens.
-    levels = counts.where(~frequent).groupBy("uses").agg(F.count("*").alias("words")).toPandas().sort_values("uses")
-    by_uses, unknown = rare_chances(levels["uses"].to_numpy(float), levels["words"].to_numpy(float))
-    scores = docs.sparkSession.createDataFrame(
-        [(int(u), float(c)) for u, c in zip(levels["uses"], np.log10(by_uses), strict=True)], "uses long, rare_score double"
+    return sum_scores(docs, learn(training))
+
+
+def sum_scores(docs: DataFrame, model: Model) -> DataFrame:
+    """The scores of ``score_texts`` by a model learned before."""
+    # All values are relative to a word never seen. A word counts with its
+    # chance in the parent, and with what its own restaurant leaves to the
+    # parent for the next word; a pair met in training adds its own part.
+    words = model.words.select(
+        "term", "uses", F.log10((F.col("uses") + 0.5) / 0.5).alias("base_score"),
+        F.log10(F.col("chance") * F.col("share") / model.unknown).alias("score"), F.lit(1.0).alias("n_known"),
     )
-    least = tokens + 0.5 * (types + 1)
-    terms = counts.join(scores, "uses", "left").select(
-        "term", "uses", F.log10((F.col("uses") + 0.5) / least).alias("base_score"),
-        F.when(frequent, 0.0).otherwise(F.col("rare_score")).alias("rare_score"), F.lit(1.0).alias("n_known"),
+    left = model.words.select(F.col("word").alias("left"), "share")
+    right = model.words.select(F.col("word").alias("right"), "chance")
+    pairs = model.pairs.join(left, "left").join(right, "right").select(
+        F.expr(PAIR_NAME).alias("term"), F.col("met").alias("uses"), F.lit(0.0).alias("base_score"),
+        F.log10(1 + F.col("own") / (F.col("share") * F.col("chance"))).alias("score"), F.lit(0.0).alias("n_known"),
     )
-    missing = {"base_score": float(np.log10(0.5 / least)), "rare_score": float(np.log10(unknown)), "n_known": 0.0}
-    shared = docs.sparkSession.sparkContext.broadcast(chances)
+    nothing = {"base_score": 0.0, "score": 0.0, "n_known": 0.0}
 
-    def measure(batch: pa.RecordBatch, words: Words) -> list[np.ndarray]:
-        sequence = dishes.sequence(words)
-        first = words.starts[:-1] + np.arange(batch.num_rows)
-        return [np.diff(words.starts) + 1, np.add.reduceat(shared.value.ravel()[dishes.pairs(sequence)], first)]
+    def measure(_: pa.RecordBatch, words: Words) -> list[np.ndarray]:
+        return [np.diff(words.starts) // 2]
 
-    sums = sum_over_terms(texts, lower_words, terms, missing, {"n_tokens": "long", "in_context": "double"}, measure)
+    terms = saved(words.unionAll(pairs), "terms")
+    sums = sum_over_terms(id_and_text(docs), words_and_pairs, terms, nothing, {"n_tokens": "long"}, measure)
+    base_unknown = float(np.log10(0.5 / (model.tokens + 0.5 * (model.types + 1))))
     return sums.select(
-        "doc_id", "n_tokens", (F.col("n_known") + int(ends > 0)).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + float(np.log10((ends + 0.5) / least))).alias("base_score"), (F.col("in_context") + F.col("rare_score")).alias("score"),
+        "doc_id", "n_tokens", F.col("n_known").cast("long").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.col("n_tokens") * base_unknown).alias("base_score"),
+        (F.col("score") + F.col("n_tokens") * float(np.log10(model.unknown))).alias("score"),
     )
 
 

@@ -11,18 +11,24 @@ import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm._text import by_bytes, id_and_text
-from tessera.llm.boosting import BoostedTrees
+from tessera.llm._text import by_bytes, id_and_text, saved
+from tessera.llm.boosting import BoostedTrees, Examples, quantile_cuts
 
 KINDS = ("email", "ip", "card", "phone")
+# Weight of a whole example. Whole numbers add up to the same in any order.
+WHOLE = 1 << 20
+# Scores are told apart in steps of this fraction to calibrate them.
+SCORE_STEPS = 100_000
 # Texts without any of these hold no candidate of any kind.
 ANY_CANDIDATE = r"@|[\(\[] ?at ?[\)\]]|[0-9][0-9 ().-]{5,}[0-9]|[0-9]\.[0-9]+\.[0-9]"
 
@@ -199,29 +205,70 @@ class Judge(NamedTuple):
         return taken
 
 
-def lowest_certain(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest score whose calibrated chance of being right is ``precision`` or more.
+def lowest_certain(scores: np.ndarray, right: np.ndarray, weight: np.ndarray, precision: float) -> float:
+    """The lowest of ascending ``scores`` whose calibrated chance of being right is ``precision`` or more.
 
     Isotonic calibration: neighbours in score order are pooled until the share
     of right labels never falls as the score rises. Infinite if no pool is
     right often enough.
     """
     pools: list[list[float]] = []
-    for score in np.unique(chances):
-        same = labels[chances == score]
-        pools.append([score, same.sum(), len(same)])
+    for pool in zip(scores.tolist(), right.tolist(), weight.tolist(), strict=True):
+        pools.append([*pool])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
-            _, right, count = pools.pop()
-            pools[-1][1] += right
-            pools[-1][2] += count
-    return min((score for score, right, count in pools if right >= precision * count), default=np.inf)
+            _, more_right, more = pools.pop()
+            pools[-1][1] += more_right
+            pools[-1][2] += more
+    return min((score for score, share, count in pools if share >= precision * count), default=np.inf)
+
+
+def _examples(docs: DataFrame, spans_per_text: int) -> DataFrame:
+    """Distinct feature rows of all ``docs``, with their ``weight`` and the part of it that is ``right``."""
+
+    def judged(text: str) -> Iterator[tuple[list[float], bool, int]]:
+        certain = certain_spans(text)
+        own, others = ({k: Covered(s for s in certain if (s.kind == k) == same) for k in KINDS} for same in (True, False))
+        candidates = candidate_spans(text)
+        weight = WHOLE * spans_per_text // max(len(candidates), spans_per_text)
+        for span in candidates:
+            right = own[span.kind].meets(span)
+            if right or is_known_wrong(text, span, others[span.kind]):
+                yield features(text, span), right, weight
+        weight = WHOLE * spans_per_text // max(len(certain), spans_per_text)
+        for span in certain:
+            if loose := loosened(text, span):
+                yield features(*loose), True, weight
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            sums: dict[tuple, list[int]] = {}
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.filter(pc.match_substring_regex(batch["text"], ANY_CANDIDATE)).columns), strict=True):
+                held = zlib.crc32(str(doc_id).encode()) % 5 == 0
+                for row, right, weight in judged(text):
+                    total = sums.setdefault((held, *map(float, row)), [0, 0])
+                    total[0] += weight
+                    total[1] += weight * right
+            columns = [[key[0] for key in sums], [key[1:] for key in sums], *([total[i] for total in sums.values()] for i in (0, 1))]
+            types = [pa.bool_(), pa.list_(pa.float64()), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["held", "row", "weight", "right"])
+
+    found = id_and_text(docs).mapInArrow(examples, "held boolean, row array<double>, weight long, right long")
+    summed = found.groupBy("held", "row").agg(F.sum("weight").alias("weight"), F.sum("right").alias("right"))
+    return saved(summed.sortWithinPartitions("held", "row"), "examples")
+
+
+def _blocks(rows: Iterator[tuple]) -> Iterator[Examples]:
+    while block := list(islice(rows, 50_000)):
+        features_of, weight, right = zip(*block, strict=True)
+        yield Examples(np.array(features_of), np.array(weight) / WHOLE, np.array(right) / WHOLE)
 
 
-def train_judge(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.95, spans_per_text: int = 200) -> Judge:
-    """Learn from the candidates of about ``sample_docs`` documents, chosen by a hash of their id.
+def train_judge(docs: DataFrame, precision: float = 0.95, spans_per_text: int = 200) -> Judge:
+    """Learn from the candidates of all documents.
 
-    Of one text, the first ``spans_per_text`` candidates and as many confirmed
-    spans are examples, so that a long list of addresses doesn't outweigh all else.
+    A text with more than ``spans_per_text`` candidates weighs no more than one
+    with so many, and likewise for confirmed spans, so that a long list of
+    addresses doesn't outweigh all else.
 
     A candidate counts as personal data when a strict rule confirms it, also
     when rewritten in a looser form, and as wrong when it can't be of its kind;
@@ -230,43 +277,30 @@ def train_judge(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0
     which at least ``precision`` of the candidates are right. A kind that
     never gets there adds nothing.
     """
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, labels, held = [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                certain = certain_spans(text)
-                own, others = ({k: Covered(s for s in certain if (s.kind == k) == same) for k in KINDS} for same in (True, False))
-                known = []
-                for span in candidate_spans(text)[:spans_per_text]:
-                    right = own[span.kind].meets(span)
-                    if right or is_known_wrong(text, span, others[span.kind]):
-                        known.append((text, span, right))
-                known += [(*loose, True) for span in certain[:spans_per_text] if (loose := loosened(text, span))]
-                for where, span, right in known:
-                    rows.append(features(where, span))
-                    labels.append(right)
-                    held.append(zlib.crc32(str(doc_id).encode()) % 5 == 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_()), pa.array(held, pa.bool_())], ["row", "label", "held"]
-            )
-
-    count = docs.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_docs / max(count, 1))
-    sample = id_and_text(docs.where(share)).where(F.col("text").rlike(ANY_CANDIDATE))
-    found = sample.mapInArrow(examples, "row array<double>, label boolean, held boolean").toPandas()
+    examples = _examples(docs, spans_per_text)
     thresholds = dict.fromkeys(KINDS, np.inf)
-    train = found[~found["held"]]
-    if train.empty:
+    train = examples.where("NOT held").select("row", "weight", "right")
+    # All features are small whole numbers, so this table is small, too.
+    values = train.select(F.posexplode("row").alias("feature", "value"), "weight", "right").groupBy("feature", "value")
+    values = values.agg(F.sum("weight").alias("weight"), F.sum("right").alias("right")).toPandas().sort_values(["feature", "value"])
+    if values.empty:
         return Judge(BoostedTrees(), thresholds)
-    trees = BoostedTrees().fit(np.stack(train["row"].to_list()), train["label"].to_numpy(float))
-    held = found[found["held"]]
-    if len(held):
-        rows, labels = np.stack(held["row"].to_list()), held["label"].to_numpy(float)
-        chances = trees.predict(rows)
-        for k, kind in enumerate(KINDS):
-            own = rows[:, 0] == k
-            thresholds[kind] = lowest_certain(chances[own], labels[own], precision)
+    cuts = [quantile_cuts(own["value"].to_numpy(), own["weight"].to_numpy() / WHOLE) for _, own in values.groupby("feature")]
+    # Every level of a tree is a small job over these blocks; each task returns one array of a fixed size.
+    blocks = train.rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    trees = BoostedTrees().fit(values["right"].sum() / values["weight"].sum(), cuts, lambda sums: blocks.map(sums).reduce(np.add))
+    blocks.unpersist()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["row"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            scores = np.floor(trees.predict(rows) * SCORE_STEPS) / SCORE_STEPS
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(scores), batch["weight"], batch["right"]], ["kind", "score", "weight", "right"])
+
+    held = examples.where("held").select("row", "weight", "right").mapInArrow(score, "kind double, score double, weight long, right long")
+    held = held.groupBy("kind", "score").agg(F.sum("weight").alias("weight"), F.sum("right").alias("right")).toPandas().sort_values("score")
+    for kind, own in held.groupby("kind"):
+        thresholds[KINDS[int(kind)]] = lowest_certain(own["score"].to_numpy(), own["right"].to_numpy(), own["weight"].to_numpy(), precision)
     return Judge(trees, thresholds)
 
 

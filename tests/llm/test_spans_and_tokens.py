@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import time
 
+import numpy as np
+import pytest
 import sentencepiece
 
 from tessera.llm import personal_data, token_counts
+from tessera.llm.boosting import quantile_cuts
 from tessera.llm.personal_data import Covered, Span
 
 
@@ -46,3 +49,29 @@ def test_token_counts_with_the_sign_for_a_space(spark):
     got = token_counts.token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
     wrong = [texts[r.doc_id] for r in got.collect() if r.n_tokens != len(model.encode(texts[r.doc_id]))]
     assert wrong == []
+
+
+def test_every_document_teaches_the_judge(spark):
+    # Made-up addresses: only the last of many documents show what an address looks like.
+    plain = spark.range(60_000).selectExpr("id AS doc_id", "concat('meet at ten ', id % 7, '@noon today') AS text")
+    taught = spark.range(60_000, 60_040).selectExpr("id AS doc_id", "concat('mail user', id, '@host', id % 9, '.example.org today') AS text")
+    rows = personal_data._examples(plain.unionAll(taught), 200).groupBy().sum("weight", "right").first()
+    # An address counts as it is and spelled out.
+    assert [n / personal_data.WHOLE for n in rows] == [60_080, 80]
+    text = "mail user7 (at) host3.example.org today"
+    judge = personal_data.train_judge(plain.unionAll(taught))
+    assert [text[s.start : s.end] for s in judge.accept(text, [])] == ["user7 (at) host3.example.org"]
+
+
+def test_a_long_list_counts_whole_but_weighs_no_more_than_its_share(spark):
+    # Addresses made up for the test; those past the 200th have a longer name.
+    text = " ".join([f"u{k}@a.example" for k in range(300)] + [f"longername{k}@a.example" for k in range(100)])
+    rows = personal_data._examples(spark.createDataFrame([(1, text)], "doc_id long, text string"), 200).collect()
+    assert sum(r.weight for r in rows) == 400 * personal_data.WHOLE
+    assert sum(r.weight for r in rows if r.row[1] > 20) == 100 * personal_data.WHOLE
+
+
+def test_cuts_of_weighted_values_are_those_of_all_values():
+    values = np.sort(np.random.default_rng(4).integers(0, 90, 1000)).astype(float)
+    want = np.unique(np.quantile(values, np.linspace(0, 1, 33)[:-1]))
+    assert quantile_cuts(*np.unique(values, return_counts=True)) == pytest.approx(want)

@@ -12,16 +12,17 @@ pairs met twice or more take part: a pair met once always has one table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm._text import Words, by_bytes, hash_words, id_and_text, saved, split_words
 from tessera.llm.terms import count_terms, sum_over_terms
+from tessera.session import dropping_shuffles, fresh_folder, remove_folder
 
 STRENGTH = 1.0
 SWEEPS = 5
@@ -36,8 +37,9 @@ class Model(NamedTuple):
     ``words`` has ``term`` ("" ends a text), ``word`` (its hash), ``uses``,
     ``chance`` (in the parent restaurant) and ``share`` (what the word's own
     restaurant leaves to the parent). ``pairs`` has the hashes ``left`` and
-    ``right``, ``met`` and ``own``, the chance of ``right`` after ``left``
-    beyond the parent's part. ``unknown`` is the chance of a word never seen.
+    ``right``, ``met``, ``own``, the chance of ``right`` after ``left``
+    beyond the parent's part, and the ``share`` of ``left``. ``unknown`` is the
+    chance of a word never seen.
     """
 
     words: DataFrame
@@ -47,6 +49,22 @@ class Model(NamedTuple):
     unknown: float
 
 
+class Latest:
+    """A table of which only the version saved last is kept."""
+
+    def __init__(self, name: str):
+        self.name, self.folder = name, None
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame``, which may read the version before, and read it back."""
+        spark, old = frame.sparkSession, self.folder
+        self.folder = fresh_folder(spark, self.name)
+        frame.write.parquet(self.folder)
+        if old:
+            remove_folder(spark, old)
+        return spark.read.schema(frame.schema).parquet(self.folder)
+
+
 def lower_words(texts: pa.Array) -> Words:
     """Words without case for A-Z, and "" as the end of each text."""
     words = split_words(texts, lower=True)
@@ -62,18 +80,13 @@ def neighbours(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([hashes[-1:], right[:-1]]), right
 
 
-def words_and_pairs(texts: pa.Array) -> Words:
-    """Each word followed by the name of the pair that it ends."""
-    words = lower_words(texts)
-    left, right = neighbours(words)
-    pairs, codes = np.unique((left << np.uint64(1) | left >> np.uint64(63)) ^ right, return_inverse=True)
-    names = pc.binary_join_element_wise("", pa.array(pairs.view(np.int64)).cast(pa.string()), " ")
-    both = np.stack([words.codes, len(words.vocabulary) + codes], axis=1).ravel()
-    return Words(both, words.starts * 2, pa.concat_arrays([words.vocabulary, names]))
+# The name of a pair as one number, as in ``name_pairs``. Its highest bits tell its slice.
+PAIR_NAME = "(shiftleft(left, 1) | shiftrightunsigned(left, 63)) ^ right"
+SLICE_BITS = 3
 
 
-# The name that ``words_and_pairs`` gives a pair.
-PAIR_NAME = "concat(' ', (shiftleft(left, 1) | shiftrightunsigned(left, 63)) ^ right)"
+def name_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left << np.uint64(1) | left >> np.uint64(63)) ^ right
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, more: np.ndarray, less: float, rng: np.random.Generator) -> np.ndarray:
@@ -153,6 +166,12 @@ def _tables_by_word(pairs: DataFrame, tables: str) -> DataFrame:
 
 def learn(texts: DataFrame) -> Model:
     """Learn a model of the column ``text``; it has a restaurant for every word that occurs."""
+    with dropping_shuffles(texts.sparkSession):
+        return _learn(texts)
+
+
+def _learn(texts: DataFrame) -> Model:
+    restaurants, seats = Latest("restaurants"), Latest("tables")
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     words = saved(_hashed(count_terms(texts, lower_words)), "words")
     pairs = saved(_count_pairs(texts), "pairs")
@@ -160,9 +179,9 @@ def learn(texts: DataFrame) -> Model:
     less = _discount(*pairs.agg(F.count_if(F.col("met") == 1), F.count_if(F.col("met") == 2)).first())
     # To begin with, each pair has one table; those of pairs met once stay.
     fixed = _tables_by_word(pairs.where("met = 1"), "1L").withColumnsRenamed({"opened": "opened_once", "sent": "sent_once"})
-    state = saved(
+    state = restaurants.save(
         words.select("word", "uses").join(fixed, "word", "left").na.fill(0)
-        .withColumns({"tables": F.lit(1).cast("long"), "chance": F.lit(0.0), "share": F.lit(0.0)}), "restaurants",
+        .withColumns({"tables": F.lit(1).cast("long"), "chance": F.lit(0.0), "share": F.lit(0.0)})
     )
     again = pairs.where("met > 1").withColumns({"tables": F.lit(1).cast("long"), "all_tables": F.lit(0).cast("long")})
     parent_less, parent_tables, unknown = None, types, 0.0
@@ -174,7 +193,7 @@ def learn(texts: DataFrame) -> Model:
             parent_less = _discount(*counted.agg(F.count_if(F.col("sent") == 1), F.count_if(F.col("sent") == 2)).first())
         others = STRENGTH + parent_less * (parent_tables - F.col("tables"))
         parent = counted.withColumns({"opening": others / (types + 1), "more": F.lit(parent_less / (types + 1))})
-        parent = saved(_seated(parent, "sent", parent_less, 2 * sweep), "parent")
+        parent = restaurants.save(_seated(parent, "sent", parent_less, 2 * sweep))
         sent, parent_tables = parent.agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
         rest = (STRENGTH + parent_less * parent_tables) / (types + 1)
         now = parent.withColumns({
@@ -195,7 +214,7 @@ def learn(texts: DataFrame) -> Model:
         )
         opening = (STRENGTH + less * (F.col("opened") - F.col("tables"))) * F.col("chance_now")
         met = met.select(*again.columns, opening.alias("opening"), (less * F.col("chance_now")).alias("more"))
-        again = saved(_seated(met, "met", less, 2 * sweep + 1), "tables")
+        again = seats.save(_seated(met, "met", less, 2 * sweep + 1))
     samples = SWEEPS - BURN_IN
     averages = state.select("word", (F.col("chance") / samples).alias("chance"), (F.col("share") / samples).alias("share"))
     seatings = again.select("left", "right", "met", (F.col("all_tables") / samples).alias("tables")).unionAll(
@@ -203,7 +222,7 @@ def learn(texts: DataFrame) -> Model:
     )
     known = saved(words.join(averages, "word"), "words")
     own = (F.col("met") - less * F.col("tables")) / (STRENGTH + F.col("uses"))
-    after = seatings.join(known.select(F.col("word").alias("left"), "uses"), "left").select("left", "right", "met", own.alias("own"))
+    after = seatings.join(known.select(F.col("word").alias("left"), "uses", "share"), "left").select("left", "right", "met", own.alias("own"), "share")
     return Model(known, after, tokens, types, unknown / samples)
 
 
@@ -230,19 +249,17 @@ def sum_scores(docs: DataFrame, model: Model) -> DataFrame:
         "term", "uses", F.log10((F.col("uses") + 0.5) / 0.5).alias("base_score"),
         F.log10(F.col("chance") * F.col("share") / model.unknown).alias("score"), F.lit(1.0).alias("n_known"),
     )
-    left = model.words.select(F.col("word").alias("left"), "share")
-    right = model.words.select(F.col("word").alias("right"), "chance")
-    pairs = model.pairs.join(left, "left").join(right, "right").select(
-        F.expr(PAIR_NAME).alias("term"), F.col("met").alias("uses"), F.lit(0.0).alias("base_score"),
-        F.log10(1 + F.col("own") / (F.col("share") * F.col("chance"))).alias("score"), F.lit(0.0).alias("n_known"),
-    )
     nothing = {"base_score": 0.0, "score": 0.0, "n_known": 0.0}
 
     def measure(_: pa.RecordBatch, words: Words) -> list[np.ndarray]:
-        return [np.diff(words.starts) // 2]
-
-    terms = saved(words.unionAll(pairs), "terms")
-    sums = sum_over_terms(id_and_text(docs), words_and_pairs, terms, nothing, {"n_tokens": "long"}, measure)
+        return [np.diff(words.starts)]
+
+    texts = id_and_text(docs)
+    with dropping_shuffles(docs.sparkSession):
+        parts = [saved(_sum_pairs(texts, model, part), "pair-scores") for part in range(1 << SLICE_BITS)]
+        parts.append(saved(sum_over_terms(texts, lower_words, words, nothing, {"n_tokens": "long"}, measure), "word-scores"))
+    sums = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), reversed(parts))
+    sums = sums.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ["n_tokens", *nothing]))
     base_unknown = float(np.log10(0.5 / (model.tokens + 0.5 * (model.types + 1))))
     return sums.select(
         "doc_id", "n_tokens", F.col("n_known").cast("long").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
@@ -251,6 +268,29 @@ def sum_scores(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _sum_pairs(texts: DataFrame, model: Model, part: int) -> DataFrame:
+    """What the pairs of one slice add to the ``score`` of each document.
+
+    All pairs of all texts have to meet the model's. Slice by slice, only a
+    share of them is on disk at a time.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, 6 << 20):
+            words = lower_words(batch["text"])
+            pairs = name_pairs(*neighbours(words))
+            own = pairs >> np.uint64(64 - SLICE_BITS) == part
+            rows = pa.table([batch["doc_id"].take(pa.array(words.owners()[own])), pairs[own].view(np.int64)], ["doc_id", "pair"])
+            counted = rows.group_by(["doc_id", "pair"]).aggregate([([], "count_all")])
+            yield from counted.select(["doc_id", "pair", "count_all"]).rename_columns(["doc_id", "pair", "times"]).to_batches()
+
+    right = model.words.select(F.col("word").alias("right"), "chance")
+    own = model.pairs.where(F.expr(f"shiftrightunsigned({PAIR_NAME}, {64 - SLICE_BITS}) = {part}")).join(right, "right")
+    own = own.select(F.expr(PAIR_NAME).alias("pair"), F.log10(1 + F.col("own") / (F.col("share") * F.col("chance"))).alias("value"))
+    met = texts.mapInArrow(name, "doc_id long, pair long, times long").join(own, "pair")
+    return met.groupBy("doc_id").agg(F.sum(F.col("times") * F.col("value")).alias("score"))
+
+
 def run_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of the ``documents`` table by a model of four fifths of it; the rest is held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

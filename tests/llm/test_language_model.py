@@ -117,3 +117,16 @@ def test_scores_of_the_documents_table(spark):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / least) for w in tokens[r.doc_id]))
     new = [r for r in rows if r.held_out]
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
+
+
+def test_learning_and_scoring_leave_little_on_disk(spark, documents, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        rows = documents([(k, prose(k, 30)) for k in range(50)])
+        assert language_model.score_texts(rows, rows).count() == 50
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
+    # Of the tables that each sweep replaces, only the last one stays.
+    names = [folder.name.rsplit("-", 1)[0] for folder in tmp_path.iterdir()]
+    assert names.count("restaurants") == names.count("tables") == 1 and "parent" not in names and "terms" not in names

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tessera.llm import language_model
+from tessera.session import checkpoint_dir, child_names
 
 COLUMNS = "doc_id long, text string, word string, score string, left string"
 
@@ -119,14 +120,10 @@ def test_scores_of_the_documents_table(spark):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
-def test_learning_and_scoring_leave_little_on_disk(spark, documents, tmp_path):
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        rows = documents([(k, prose(k, 30)) for k in range(50)])
-        assert language_model.score_texts(rows, rows).count() == 50
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
+def test_learning_and_scoring_leave_little_on_disk(spark, documents):
+    before = set(child_names(spark, checkpoint_dir(spark)))
+    rows = documents([(k, prose(k, 30)) for k in range(50)])
+    assert language_model.score_texts(rows, rows).count() == 50
     # Of the tables that each sweep replaces, only the last one stays.
-    names = [folder.name.rsplit("-", 1)[0] for folder in tmp_path.iterdir()]
+    names = [name.rsplit("-", 1)[0] for name in set(child_names(spark, checkpoint_dir(spark))) - before]
     assert names.count("restaurants") == names.count("tables") == 1 and "parent" not in names and "terms" not in names

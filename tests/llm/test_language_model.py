@@ -127,3 +127,37 @@ def test_learning_and_scoring_leave_little_on_disk(spark, documents):
     # Of the tables that each sweep replaces, only the last one stays.
     names = [name.rsplit("-", 1)[0] for name in set(child_names(spark, checkpoint_dir(spark))) - before]
     assert names.count("restaurants") == names.count("tables") == 1 and "parent" not in names and "terms" not in names
+
+
+def test_texts_are_read_a_few_times_only(spark, documents):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = documents([(k, prose(k, 30)) for k in range(50)]).select("doc_id", "text")
+    watched = rows.mapInArrow(count, rows.schema)
+    assert language_model.score_texts(watched, watched).count() == 50
+    assert 0 < read.value <= 6 * 50
+
+
+def test_pairs_and_scores_on_a_fine_grid(documents, monkeypatch):
+    # Many small blocks, in two parts, and several copies of them for the texts.
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 100)
+    texts = [(k, prose(k, 30)) for k in range(50)]
+    model = language_model.learn(documents(texts))
+    assert model.bits > 1
+    met = Counter()
+    for _, text in texts:
+        words = ["", *text.split(), ""]
+        met.update(zip(words, words[1:]))
+    words = {r.word: r.term for r in model.words.collect()}
+    assert {(words[r.left], words[r.right]): r.met for r in model.pairs.collect()} == met
+    chances = {r.term: r for r in model.words.collect()}
+    own = {(words[r.left], words[r.right]): r.own for r in model.pairs.collect()}
+    for r in language_model.sum_scores(documents(texts * 20), model).collect():
+        tokens = ["", *dict(texts)[r.doc_id].split(), ""]
+        want = sum(math.log10(own[pair] + chances[pair[0]].share * chances[pair[1]].chance) for pair in zip(tokens, tokens[1:]))
+        assert r.score == pytest.approx(20 * want)

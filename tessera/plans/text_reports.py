@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import astronomy, datacenters, films, forum, meetings, series, temperatures
 from tessera.plans._output import write_one, write_two
+from tessera.session import read_once
 from tessera.sources.text import read_text_table
 
 
@@ -27,10 +28,16 @@ def datacenter_report_job(
 def astronomy_report_job(
     spark: SparkSession, objects: str, observations: str, out1: str, out2: str, from_year: int = 2023, fewer_than: int = 10
 ) -> DataFrame:
-    """Observations per relevant object, most observed first, into ``out1``; rarely observed ones into ``out2``."""
-    neo, seen = read_text_table(spark, objects, "neo_objects"), read_text_table(spark, observations, "observations")
-    counts = astronomy.neo_observation_counts(neo, seen, from_year)
-    return write_two(spark, counts, astronomy.neo_rarely_observed(neo, seen, from_year, fewer_than), out1, out2)
+    """Observations per relevant object, most observed first, into ``out1``; rarely observed ones into ``out2``.
+
+    Both results start from the same rows, so each file is read and parsed once.
+    """
+    neo = read_text_table(spark, objects, "neo_objects").select("neo_id", "dimension", "already_fallen")
+    seen = astronomy.observations_from(read_text_table(spark, observations, "observations"), from_year)
+    seen = seen.select("neo_id", "observatory_id", "observed_at")
+    with read_once(neo, seen):
+        counts = astronomy.neo_observation_counts(neo, seen, from_year)
+        return write_two(spark, counts, astronomy.neo_rarely_observed(neo, seen, from_year, fewer_than), out1, out2)
 
 
 def meetings_report_job(

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the queries are designed for: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed join partitions, and
@@ -90,6 +91,22 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def read_once(*tables: DataFrame) -> Iterator[None]:
+    """Within this, each table is computed once, however many queries start from it.
+
+    Its rows go to the executors' local disks, not to their memory, and are
+    dropped at the end. Select the needed rows and columns before.
+    """
+    for table in tables:
+        table.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
 def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     """Total size of the files under ``paths``, read from file-system metadata only."""
     jvm = spark.sparkContext._jvm

@@ -45,3 +45,24 @@ def test_command_line_takes_paths_and_parameters():
     assert vars(given) == {"job": "temperatures", "readings": "in", "out": "out", "size": 3, "step": 30}
     given = reports.parser().parse_args(["sales", "p", "u", "a", "b", "--fmt", "text"])
     assert (given.products_path, given.out2, given.fmt) == ("p", "b", "text")
+
+
+def test_astronomy_job_parses_each_file_once(spark, tmp_path, monkeypatch):
+    objects = lines(tmp_path, "neo", "1,10,x,False", "1,10,x,False", "2,10,x,True", "3,1,x,False", "4,10,x,False", ",10,x,False")
+    seen = "1,5,2023-01-01,,,", "1,5,2023-02-01,,,", "1,,2023-03-01,,,", "1,6,2022-12-31,,,", ",5,2023-01-01,,,"
+    plans, write, kept = [], text_reports.write_two, spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def noting_plans(spark, first, second, *outs):
+        plans.extend(df._jdf.queryExecution().withCachedData().toString() for df in (first, second))
+        return write(spark, first, second, *outs)
+
+    monkeypatch.setattr(text_reports, "write_two", noting_plans)
+    got = text_reports.astronomy_report_job(spark, objects, lines(tmp_path, "seen", *seen), str(tmp_path / "a"), str(tmp_path / "b"))
+    assert as_bag(rows_of(got)) == as_bag([(1, "1,3"), (2, "1,5"), (2, "1,5"), (2, "4,None"), (2, ",None")])
+    assert all("InMemoryRelation" in plan and "Relation [value" not in plan for plan in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    # A line that no result needs must still be sound.
+    bad = lines(tmp_path, "bad", *seen, "1,5,2020-01-01,,")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        text_reports.astronomy_report_job(spark, objects, bad, str(tmp_path / "c"), str(tmp_path / "d"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
